@@ -429,3 +429,51 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.sources.tables import table_path
 
     return read(spark, table_path(tables_dir, "cafe_orders"))
+
+
+# Jobs that write their output under the session's checkpoint folder.
+
+def land_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the API log as JSON lines into a new landing folder and read it back."""
+    from salesmart.schemas import API_RESPONSE_SCHEMA
+    from salesmart.sinks.files import land_json as land
+    from salesmart.workspace import new_folder
+
+    folder = new_folder(spark, "landing")
+    land(Landed(spark, tables_dir).api_responses, folder)
+    return spark.read.schema(API_RESPONSE_SCHEMA).json(folder)
+
+
+def export_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four enriched tables to a new curated Parquet layer; counts read back."""
+    from salesmart.jobs.batch import export_curated as export
+    from salesmart.workspace import new_folder
+
+    t = Landed(spark, tables_dir)
+    tables = {
+        "cafes_table": catalog.cafes_table(t.cafes),
+        "menu_items_table": catalog.menu_items_table(t.menu_items),
+        "orders_table": catalog.orders_table(t.cafe_orders),
+        "order_items_table": catalog.order_items_table(t.cafe_order_lines),
+    }
+    return export(spark, tables, new_folder(spark, "curated"))
+
+
+def quarantine_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route stored order rows to a new order output and a quarantine; the quarantine read back."""
+    from salesmart.jobs.batch import quarantine_orders
+    from salesmart.workspace import new_folder
+
+    _, quarantined = quarantine_orders(
+        Landed(spark, tables_dir).cafe_orders, new_folder(spark, "orders-passed"), new_folder(spark, "orders-quarantine")
+    )
+    return quarantined
+
+
+def unusable_responses_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unusable responses with their reason to a new dead-letter folder; read back."""
+    from salesmart.workspace import new_folder
+
+    folder = new_folder(spark, "dead-letter")
+    api.unusable_responses(Landed(spark, tables_dir).api_responses).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)

@@ -7,10 +7,8 @@ Land the output (``sinks.land_json``) before parsing it: Spark may run a task ag
 second call to the API can return something else.
 """
 
-from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -51,18 +49,25 @@ def http_get(request: dict, timeout: float) -> tuple[int, str]:
         raise FetchTimeout(str(exc)) from exc
 
 
-def _describe(exc: Exception, timeout: float) -> str:
-    if isinstance(exc, (FetchTimeout, TimeoutError)):
-        return f"timeout after {timeout:g}s"
-    if isinstance(exc, ConnectionRefusedError) or "refused" in str(exc).lower():
-        return "connection refused"
-    return f"{type(exc).__name__}: {exc}"
+def _call_all(transport: Transport, timeout: float, url_col: str, pass_cols: list[str]):
+    """The per-partition function. Everything it needs is defined inside it, so Spark ships it
+    to the Python workers by value and they need not import this package."""
+    fields = ["url", "requested_at", "status", "body", "error"]
 
+    def describe(exc: Exception) -> str:
+        if isinstance(exc, TimeoutError) or type(exc).__name__ == "FetchTimeout":
+            return f"timeout after {timeout:g}s"
+        if isinstance(exc, ConnectionRefusedError) or "refused" in str(exc).lower():
+            return "connection refused"
+        return f"{type(exc).__name__}: {exc}"
+
+    def run(batches):
+        import datetime as dt
+
+        import pandas as pd
 
-def _call_all(transport: Transport, timeout: float, url_col: str, pass_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {name: [] for name in (*pass_cols, *FETCH_SCHEMA.fieldNames())}
+            out = {name: [] for name in (*pass_cols, *fields)}
             for request in pdf.to_dict("records"):
                 status, body, error = None, None, None
                 try:
@@ -70,11 +75,11 @@ def _call_all(transport: Transport, timeout: float, url_col: str, pass_cols: lis
                     if status is not None and not 200 <= int(status) < 300:
                         error = f"HTTP {int(status)}"
                 except Exception as exc:
-                    error = _describe(exc, timeout)
+                    error = describe(exc)
                 for c in pass_cols:
                     out[c].append(request[c])
                 out["url"].append(request[url_col])
-                out["requested_at"].append(datetime.now(timezone.utc))
+                out["requested_at"].append(dt.datetime.now(dt.timezone.utc))
                 out["status"].append(None if status is None else int(status))
                 out["body"].append(body)
                 out["error"].append(error)
@@ -95,9 +100,6 @@ def fetch_responses(
     """One API call per request row: ``pass_cols`` then url, requested_at (UTC), status, body,
     error. ``transport`` must be importable on the executors; the default is :func:`http_get`."""
     pass_cols = [c for c in pass_cols if c != url_col]
-    fields = [requests.schema[c] for c in pass_cols] + list(FETCH_SCHEMA.fields)
-    schema = T.StructType(fields)
-    needed = list(dict.fromkeys([url_col, *pass_cols, *[c for c in requests.columns if transport is not None]]))
-    return requests.select(*needed).mapInPandas(
-        _call_all(transport or http_get, timeout, url_col, list(pass_cols)), schema
-    )
+    schema = T.StructType([requests.schema[c] for c in pass_cols] + list(FETCH_SCHEMA.fields))
+    needed = requests.columns if transport is not None else list(dict.fromkeys([url_col, *pass_cols]))
+    return requests.select(*needed).mapInPandas(_call_all(transport or http_get, timeout, url_col, pass_cols), schema)
