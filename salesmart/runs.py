@@ -477,3 +477,20 @@ def unusable_responses_dead_letter(spark: SparkSession, tables_dir: str) -> Data
     folder = new_folder(spark, "dead-letter")
     api.unusable_responses(Landed(spark, tables_dir).api_responses).write.mode("append").parquet(folder)
     return spark.read.parquet(folder)
+
+
+# Forecasting and segmentation.
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected hourly orders per café for the week after the latest order."""
+    from salesmart.plans.forecast import demand_forecast as forecast
+
+    return forecast(Landed(spark, tables_dir).current_orders())
+
+
+def cafe_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Café segments by seats, amenities, volume, basket and time of day."""
+    from salesmart.plans.segments import cafe_segments as segments
+
+    t = Landed(spark, tables_dir)
+    return segments(t.current_orders(), t.current_lines(), t.current_cafes())
