@@ -18,8 +18,17 @@ class Landed:
         self.spark = spark
         self.tables_dir = tables_dir
 
-    def raw(self, name: str, stored_order: bool = False) -> DataFrame:
-        return load_table(self.spark, self.tables_dir, name, stored_order)
+    def raw(self, name: str, stored_order: bool = False, spread: bool = False) -> DataFrame:
+        """A landed table. With ``spread``, when the scan yields fewer tasks than the session's
+        parallelism (a table stored as one or a few large row groups), the rows are spread over
+        that many partitions so costly per-row work uses every core; a table already split into
+        enough partitions is returned as scanned, with no extra shuffle."""
+        df = load_table(self.spark, self.tables_dir, name, stored_order)
+        if spread:
+            parallelism = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < parallelism:
+                df = df.repartition(parallelism)
+        return df
 
     @cached_property
     def cafes(self) -> DataFrame:
@@ -39,7 +48,8 @@ class Landed:
 
     @cached_property
     def api_responses(self) -> DataFrame:
-        return self.raw("api_responses")
+        """The API log, spread for JSON parsing (the costliest per-row work in the package)."""
+        return self.raw("api_responses", spread=True)
 
     def current_orders(self, copies: bool = False) -> DataFrame:
         return dimensions.current_orders(self.raw("cafe_orders", True), copies_col="copies" if copies else None)

@@ -71,9 +71,7 @@ def envelope_orders(df: DataFrame, body_col: str = "body", keep: tuple[str, ...]
     """One row per response whose body is one JSON object holding an ``order`` object: the kept
     response columns followed by the order fields (created_at, establishment_id, id,
     payment_method, total_amount). Absent or mistyped fields are NULL."""
-    v = parse_body(df[body_col])
-    order = _member(v, "order")
-    parsed = df.select(*[df[c] for c in keep], order.alias("_order"))
+    parsed = df.select(*[df[c] for c in keep], _member(parse_body(df[body_col]), "order").alias("_order"))
     parsed = parsed.where(_is_object(F.col("_order")))
     return parsed.select(*keep, *_fields(F.col("_order"), ORDER_SCHEMA))
 
@@ -87,9 +85,9 @@ def envelope_items(
     """One row per element of the ``items`` list of each response whose body is one JSON object:
     the kept response columns, the 0-based ``item_index`` and the item fields (id, menu_item_id,
     order_id, quantity, unit_price). An absent, null or empty list gives no rows."""
-    v = parse_body(df[body_col])
-    items = F.try_variant_get(_member(v, "items"), "$", "array<variant>")
-    parsed = df.select(*[df[c] for c in keep], F.when(_is_object(v), items).alias("_items"))
+    parsed = df.select(*[df[c] for c in keep], parse_body(df[body_col]).alias("_v"))
+    items = F.try_variant_get(_member(F.col("_v"), "items"), "$", "array<variant>")
+    parsed = parsed.select(*keep, F.when(_is_object(F.col("_v")), items).alias("_items"))
     exploded = parsed.select(*keep, F.posexplode("_items").alias("_pos", "_item"))
     index = [F.col("_pos").cast("int").alias(index_col)] if index_col else []
     return exploded.select(*keep, *index, *_fields(F.col("_item"), ITEM_SCHEMA))
