@@ -3,9 +3,10 @@
 from salesmart.jobs.batch import (
     csv_to_parquet,
     export_curated,
+    ingest_api,
     load_warehouse,
     merge_into_parquet,
     quarantine_orders,
 )
 
-__all__ = ["csv_to_parquet", "export_curated", "load_warehouse", "merge_into_parquet", "quarantine_orders"]
+__all__ = ["csv_to_parquet", "export_curated", "ingest_api", "load_warehouse", "merge_into_parquet", "quarantine_orders"]

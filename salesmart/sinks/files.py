@@ -1,9 +1,10 @@
 """File sinks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from salesmart.sinks.keyed import new_rows_by_key
+from salesmart.sinks.keyed import key_range, new_rows_by_key
 from salesmart.workspace import materialise
 
 
@@ -60,7 +61,11 @@ def parquet_keyed_append(df: DataFrame, path: str, key: str, order: Column | Non
     number of rows added. The rows are materialised before the write, so a retried task or a
     second run cannot add a key twice (one writer at a time)."""
     spark = df.sparkSession
-    new = materialise(new_rows_by_key(df, _stored_keys(spark, path, key), key, order, keep))
+    # Cached only to avoid computing the batch twice (key range, then rows); a lost block is
+    # recomputed from the same input. The rows to append are checkpointed, so they are fixed.
+    batch = df.where(F.col(key).isNotNull()).persist()
+    new = materialise(new_rows_by_key(batch, _stored_keys(spark, path, key), key, order, keep, key_range(batch, key)))
+    batch.unpersist()
     added = new.count()
     if added:
         new.write.mode("append").parquet(path)

@@ -48,3 +48,28 @@ def test_running_cafe_totals_count_each_order_once(spark, tmp_path):
     write_running_totals(cafe_totals(read_response_stream(spark, landing)), ckpt, out)
     got = sorted((r.establishment_id or -1, r.orders, r.revenue, r.last_order_id) for r in spark.read.parquet(out).collect())
     assert got == [(-1, 1, 2.0, 12), (7, 2, 7.25, 11)]
+
+
+def test_ingest_api_fetches_lands_and_loads(spark, tmp_path):
+    from salesmart.jobs import ingest_api
+
+    # Requests made up for the test; the transport answers from the request row, no network.
+    requests = spark.createDataFrame(
+        [("https://api.example.com/orders?r=1", _body(20, 5, 3.0, [200])), ("https://api.example.com/orders?r=2", None)],
+        "url string, canned string",
+    )
+
+    def canned(request, timeout):
+        if request["canned"] is None:
+            raise TimeoutError("no answer")
+        return 200, request["canned"]
+
+    paths = [str(tmp_path / p) for p in ("landing", "ckpt", "orders", "items")]
+    assert ingest_api(spark, requests, *paths, transport=canned) == 2
+    landed = spark.read.json(paths[0]).collect()
+    assert {r.url: (r.status, r.error) for r in landed} == {
+        "https://api.example.com/orders?r=1": (200, None),
+        "https://api.example.com/orders?r=2": (None, "timeout after 10s"),
+    }
+    assert [r.id for r in spark.read.parquet(paths[2]).collect()] == [20]
+    assert [(r.id, r.total_price) for r in spark.read.parquet(paths[3]).collect()] == [(200, 2.01)]
