@@ -11,7 +11,7 @@ runs a sort-merge join with skew splitting.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.casts import to_boolean, to_timestamp
+from salesmart.functions.casts import to_boolean
 from salesmart.functions.measures import EXACT_MONEY, exact_money_total, exact_sum, line_total
 from salesmart.functions.rules import day_period
 from salesmart.plans.catalog import orders_table
@@ -418,9 +418,3 @@ def approx_distinct_items_per_cafe(orders: DataFrame, lines: DataFrame) -> DataF
     return pairs.groupBy("establishment_id").agg(
         F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("double").alias("approx_distinct_items")
     )
-
-
-def parse_order_time(orders: DataFrame) -> DataFrame:
-    """Raw orders with ``created_at`` parsed (helper for reports that need the time only)."""
-    return orders.withColumn("created_at", to_timestamp(F.col("created_at")))
-
