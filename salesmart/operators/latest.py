@@ -1,24 +1,31 @@
 """Pick one version per key.
 
-Both operators are a single grouped aggregate (``max_by``/``min_by`` over a packed row), so
-Spark combines map-side before the shuffle: a key holding a third of all rows is reduced to one
-row per task before it is exchanged, and no task ever holds a whole group.
+Both operators are a single grouped aggregate (``max_by``/``min_by``), so Spark combines
+map-side before the shuffle: a key holding a third of all rows is reduced to one row per task
+before it is exchanged, and no task ever holds a whole group. With an integral order the choice
+is made per column (prunable, hash-aggregated); otherwise over one packed row.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Column, columns: Sequence[str] | None, count_col: str | None, latest: bool) -> DataFrame:
     columns = list(columns) if columns is not None else [c for c in df.columns]
-    packed = F.struct(*[df[c] for c in columns])
     chooser = F.max_by if latest else F.min_by
-    aggs = [chooser(packed, order).alias("_row")]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    picked = df.groupBy(*keys).agg(*aggs)
+    ordered = df.withColumn("_order", order)
+    count = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    if isinstance(ordered.schema["_order"].dataType, T.IntegralType):
+        # One chooser per column: columns a caller does not use are pruned from the aggregate,
+        # and with fixed-width columns it runs as a hash aggregate. A unique order makes every
+        # chooser pick the same row.
+        picked = ordered.groupBy(*keys).agg(*[chooser(c, "_order").alias(c) for c in columns if c not in keys], *count)
+        return picked.select(*columns, *([count_col] if count_col else []))
+    packed = F.struct(*[ordered[c] for c in columns])
+    picked = ordered.groupBy(*keys).agg(chooser(packed, "_order").alias("_row"), *count)
     out = [F.col(f"_row.{c}").alias(c) for c in columns]
     if count_col:
         out.append(F.col(count_col))
