@@ -74,22 +74,30 @@ def load_incremental(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     )
 
 
-def _deduplicated_orders(stream: DataFrame) -> DataFrame:
-    return envelope_orders(stream).where(F.col("id").isNotNull()).dropDuplicates(["id"])
+def _deduplicated_orders(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    """Envelope orders with an id, each id once.
 
+    By default every id seen stays in the state, so a replay however late is still recognised.
+    With ``replay_horizon`` (such as ``"30 days"``) the state keeps an id only that long after
+    its fetch time, which bounds it; a replay arriving later would be counted again."""
+    orders = envelope_orders(stream).where(F.col("id").isNotNull())
+    if replay_horizon:
+        return orders.withWatermark("requested_at", replay_horizon).dropDuplicatesWithinWatermark(["id"])
+    return orders.dropDuplicates(["id"])
 
-def hourly_revenue(stream: DataFrame) -> DataFrame:
+
+def hourly_revenue(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Running orders and exact revenue per one-hour window of order time; late orders update
-    their window whenever they arrive (no watermark: nothing is dropped for lateness)."""
-    orders = _deduplicated_orders(stream).withColumn("_ts", to_timestamp(F.col("created_at"))).where(F.col("_ts").isNotNull())
+    their window whenever they arrive (no order is dropped for lateness)."""
+    orders = _deduplicated_orders(stream, replay_horizon).withColumn("_ts", to_timestamp(F.col("created_at"))).where(F.col("_ts").isNotNull())
     return orders.groupBy(F.window("_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_amount").cast(EXACT_MONEY)).alias("_exact")
     ).select(F.col("w.start").alias("window_start"), "orders", F.round("_exact", 2).cast("double").alias("revenue"))
 
 
-def cafe_totals(stream: DataFrame) -> DataFrame:
+def cafe_totals(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Running order count, exact revenue and greatest order id per café."""
-    orders = _deduplicated_orders(stream)
+    orders = _deduplicated_orders(stream, replay_horizon)
     return orders.groupBy("establishment_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.round(F.sum(F.col("total_amount").cast(EXACT_MONEY)), 2).cast("double").alias("revenue"),

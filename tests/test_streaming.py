@@ -73,3 +73,12 @@ def test_ingest_api_fetches_lands_and_loads(spark, tmp_path):
     }
     assert [r.id for r in spark.read.parquet(paths[2]).collect()] == [20]
     assert [(r.id, r.total_price) for r in spark.read.parquet(paths[3]).collect()] == [(200, 2.01)]
+
+
+def test_bounded_replay_state_counts_replays_within_the_horizon_once(spark, tmp_path):
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    land_json(_responses(spark, [(1, _body(10, 7, 6.0, [])), (2, _body(10, 7, 6.0, []))]), landing)
+    write_running_totals(cafe_totals(read_response_stream(spark, landing), replay_horizon="30 days"), ckpt, out)
+    land_json(_responses(spark, [(3, _body(10, 7, 6.0, [])), (4, _body(11, 7, 1.0, []))]), landing)
+    write_running_totals(cafe_totals(read_response_stream(spark, landing), replay_horizon="30 days"), ckpt, out)
+    assert [(r.establishment_id, r.orders, r.revenue) for r in spark.read.parquet(out).collect()] == [(7, 2, 7.0)]
