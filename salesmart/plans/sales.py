@@ -407,13 +407,22 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
     return agg.select("establishment_id", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def approx_distinct_items_per_cafe(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def approx_distinct_items_per_cafe(orders: DataFrame, lines: DataFrame, method: str = "exact", lg_config_k: int = 14) -> DataFrame:
     """Per café: lines and the number of distinct menu items sold.
 
-    The distinct count is taken exactly by grouping (café, item) first and counting the groups:
-    the first aggregate combines map-side, and its output is bounded by cafés x catalogue, which
-    is smaller than shipping one register sketch per café per task at this cardinality."""
+    ``method="exact"`` (default) groups (café, item) first and counts the groups: the first
+    aggregate combines map-side and its output is bounded by cafés x catalogue, which at this
+    cardinality is smaller than one register sketch per café per task, and small counts are exact.
+    ``method="sketch"`` builds a mergeable HyperLogLog sketch per café instead (relative error
+    about 1.04 / sqrt(2^lg_config_k)), for catalogues so large that the pairs would not fit."""
     sold = _lines_with_cafe(orders, lines)
+    if method == "sketch":
+        return sold.groupBy("establishment_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("menu_item_id", lg_config_k)).cast("double").alias("approx_distinct_items"),
+        )
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'sketch'")
     pairs = sold.groupBy("establishment_id", "menu_item_id").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("establishment_id").agg(
         F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("double").alias("approx_distinct_items")

@@ -76,3 +76,16 @@ def test_segments_are_deterministic(spark, tables):
     assert a.count() == t.current_cafes().count()
     assert sorted((r.id, r.segment) for r in a.collect()) == sorted((r.id, r.segment) for r in b.collect())
     assert {r.segment for r in a.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_distinct_item_sketch_within_five_percent(spark, tables):
+    from salesmart.landed import Landed
+    from salesmart.plans.sales import approx_distinct_items_per_cafe
+
+    t = Landed(spark, tables)
+    exact = {r.establishment_id: (r.lines, r.approx_distinct_items) for r in approx_distinct_items_per_cafe(t.current_orders(), t.current_lines()).collect()}
+    sketch = {r.establishment_id: (r.lines, r.approx_distinct_items) for r in approx_distinct_items_per_cafe(t.current_orders(), t.current_lines(), method="sketch").collect()}
+    assert exact.keys() == sketch.keys()
+    for cafe, (lines, n) in exact.items():
+        assert sketch[cafe][0] == lines
+        assert abs(sketch[cafe][1] - n) <= 0.05 * n
