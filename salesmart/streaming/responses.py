@@ -28,7 +28,7 @@ from salesmart.sources.envelopes import envelope_items, envelope_orders
 
 def read_response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed responses as a stream of rows with the API response schema."""
-    reader = spark.readStream.schema(API_RESPONSE_SCHEMA).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    reader = spark.readStream.schema(API_RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(landing_dir)

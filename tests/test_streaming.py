@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from salesmart.schemas import API_RESPONSE_SCHEMA
 from salesmart.sinks import land_json
