@@ -9,6 +9,15 @@ from salesmart.functions import casts, measures, ranges, rules, text
 from salesmart.plans import catalog
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "legacy"])
+def ansi_mode(request, spark):
+    """Every rule gives the same result whatever the session's ANSI setting."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -49,32 +58,27 @@ def test_open_range_cap_is_a_parameter(spark):
     assert (out.seats, out.min_seats, out.max_seats, out.avg_seats) == ("60-100", 60, 100, 80)
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_margins_and_price_band(spark, ansi):
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
-    try:
-        rows = [("9.99", "3"), ("10", "12"), ("20", "5"), ("20.01", None), ("0", "1"), (None, "1"), ("3,5", "1"), (" 7.5 ", "2.5"), ("6.5", "2.1"), ("NaN", "1")]
-        df = spark.createDataFrame(rows, "price string, cost string")
-        df = casts.cast_doubles(df, ["price", "cost"])
-        out = df.select(
-            measures.gross_margin(F.col("price"), F.col("cost")),
-            measures.margin_percentage(F.col("price"), F.col("cost")),
-            rules.price_category(F.col("price")),
-        )
-        assert _rows(out) == [
-            (6.99, 69.97, "Budget"),
-            (-2.0, -20.0, "Standard"),
-            (15.0, 75.0, "Standard"),
-            (None, None, "Premium"),
-            (-1.0, None, "Budget"),
-            (None, None, "Premium"),
-            (None, None, "Premium"),
-            (5.0, 66.67, "Budget"),
-            (4.4, 67.69, "Budget"),
-            (None, None, "Premium"),
-        ]
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", "true")
+def test_margins_and_price_band(spark):
+    rows = [("9.99", "3"), ("10", "12"), ("20", "5"), ("20.01", None), ("0", "1"), (None, "1"), ("3,5", "1"), (" 7.5 ", "2.5"), ("6.5", "2.1"), ("NaN", "1")]
+    df = spark.createDataFrame(rows, "price string, cost string")
+    df = casts.cast_doubles(df, ["price", "cost"])
+    out = df.select(
+        measures.gross_margin(F.col("price"), F.col("cost")),
+        measures.margin_percentage(F.col("price"), F.col("cost")),
+        rules.price_category(F.col("price")),
+    )
+    assert _rows(out) == [
+        (6.99, 69.97, "Budget"),
+        (-2.0, -20.0, "Standard"),
+        (15.0, 75.0, "Standard"),
+        (None, None, "Premium"),
+        (-1.0, None, "Budget"),
+        (None, None, "Premium"),
+        (None, None, "Premium"),
+        (5.0, 66.67, "Budget"),
+        (4.4, 67.69, "Budget"),
+        (None, None, "Premium"),
+    ]
 
 
 def test_strict_mode_raises_on_bad_values(spark):
