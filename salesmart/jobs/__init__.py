@@ -9,4 +9,7 @@ from salesmart.jobs.batch import (
     quarantine_orders,
 )
 
-__all__ = ["csv_to_parquet", "export_curated", "ingest_api", "load_warehouse", "merge_into_parquet", "quarantine_orders"]
+from salesmart.jobs.reports import REPORTS, publish_reports, shared_current_facts
+
+__all__ = [
+    "REPORTS", "publish_reports", "shared_current_facts","csv_to_parquet", "export_curated", "ingest_api", "load_warehouse", "merge_into_parquet", "quarantine_orders"]

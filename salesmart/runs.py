@@ -494,3 +494,12 @@ def cafe_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Landed(spark, tables_dir)
     return segments(t.current_orders(), t.current_lines(), t.current_cafes())
+
+
+def sales_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all sales reports to a new folder from one shared, co-partitioned computation of
+    the current orders and lines; report names and rows written."""
+    from salesmart.jobs.reports import publish_reports
+    from salesmart.workspace import new_folder
+
+    return publish_reports(spark, tables_dir, new_folder(spark, "reports"))

@@ -74,3 +74,9 @@ def diff(spark_df, tables_dir: str, sql: str, max_show: int = 5):
     only_a = list((ca - cb).elements())[:max_show]
     only_b = list((cb - ca).elements())[:max_show]
     return f"rows spark={len(a)} sql={len(b)}; only in spark: {only_a}; only in sql: {only_b}"
+
+
+def same_rows(a_rows, b_rows) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance."""
+    a, b = normalise(a_rows), normalise(b_rows)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
