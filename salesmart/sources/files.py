@@ -59,14 +59,20 @@ def read_in_stored_order(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table plus ``stored_order``, a sortable key giving the stored row order.
 
     The key comes from the file metadata, so it is exact however the scan is split into tasks:
-    the row index within the file (a bigint) when the table is one file, else the pair
-    (file name, row index), files taken in name order. The bigint form lets "latest row per
-    key" run as a hash aggregate.
+    the row index within the file (a bigint) when the table is one file, else
+    (modification time, path, row index): files in the order they were written, which for a
+    table grown by appends is landing order (Spark's part-file names carry a random id and do not
+    sort in that order), ties broken by path. The bigint form lets "latest row per key" run as a
+    hash aggregate.
     """
     df = spark.read.parquet(path)
     if len(df.inputFiles()) <= 1:
         return df.withColumn(STORED_ORDER, F.col("_metadata.row_index"))
     return df.withColumn(
         STORED_ORDER,
-        F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")),
+        F.struct(
+            F.col("_metadata.file_modification_time").alias("written"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row"),
+        ),
     )

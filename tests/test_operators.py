@@ -69,3 +69,27 @@ def test_latest_by_key_with_hot_key(spark):
     df = spark.createDataFrame(rows, "k bigint, seq bigint, v string").repartition(8)
     got = sorted(tuple(r) for r in latest_by_key(df, ["k"], F.col("seq"), ["k", "v"], "n").collect())
     assert got == [(1, "v2999", 3000), (2, "x", 2)]
+
+
+def test_stored_order_across_files(spark, tmp_path):
+    import os
+
+    from salesmart.plans.dimensions import current_orders
+    from salesmart.sources import read_in_stored_order
+
+    folder = str(tmp_path / "orders")
+    schema = "created_at string, establishment_id bigint, id bigint, payment_method string, total_amount double"
+    runs = [[("a", 1, 1, "pix", 1.0), ("b", 1, 2, "pix", 2.0)], [("c", 1, 1, "cash", 3.0)], [("d", 2, 2, None, None), ("e", 2, 3, "pix", 5.0)]]
+    seen = set()
+    # three landing runs appended to one folder; part-file names carry a random id, so only the
+    # write time (spaced a second apart here) tells the runs' order
+    for run, rows in enumerate(runs):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet") and name not in seen:
+                seen.add(name)
+                os.utime(os.path.join(folder, name), (1_700_000_000 + run, 1_700_000_000 + run))
+    raw = read_in_stored_order(spark, folder)
+    assert raw.schema["stored_order"].dataType.typeName() == "struct"
+    got = sorted((r.id, r.created_at, r.copies) for r in current_orders(raw).collect())
+    assert got == [(1, "c", 2), (2, "d", 2), (3, "e", 1)]
