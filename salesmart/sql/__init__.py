@@ -8,10 +8,10 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names with reference SQL."""
+    """Names with result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of ``name``."""
+def result_sql(name: str) -> str:
+    """The result SQL of ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

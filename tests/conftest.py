@@ -32,7 +32,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def tables(data_root):
-    """The small table set used for end-to-end checks against reference SQL."""
+    """The small table set used for end-to-end checks against result SQL."""
     return os.path.join(data_root, "sf0.01")
 
 
