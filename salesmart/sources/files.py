@@ -20,6 +20,9 @@ CSV_OPTIONS = {
 # they are stored without a shuffle or a single-task numbering pass.
 STORED_ORDER = "stored_order"
 
+# Scan splits up to which a table's file list is fetched to choose the stored-order key.
+LIST_FILES_UP_TO = 1024
+
 
 def scan_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header, every column as text; a blank header cell is named ``_c0``.
@@ -66,7 +69,9 @@ def read_in_stored_order(spark: SparkSession, path: str) -> DataFrame:
     hash aggregate.
     """
     df = spark.read.parquet(path)
-    if len(df.inputFiles()) <= 1:
+    # Files are listed only for a scan of at most LIST_FILES_UP_TO splits, so the list brought to
+    # Python stays small; a larger table takes the (file, row) key without listing.
+    if df.rdd.getNumPartitions() <= LIST_FILES_UP_TO and len(df.inputFiles()) <= 1:
         return df.withColumn(STORED_ORDER, F.col("_metadata.row_index"))
     return df.withColumn(
         STORED_ORDER,
