@@ -24,3 +24,16 @@ def test_scan_reads_only_needed_columns(spark, tables):
 def test_filters_reach_the_scan(spark, tables):
     df = runs.order_items_table(spark, tables).where("order_id = 100002")
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,100002)]" in _plan(df)
+
+
+def test_reports_use_no_python_and_no_cross_joins(spark, tables):
+    import inspect
+
+    skip = {"land_json", "export_curated", "quarantine_order_rows", "unusable_responses_dead_letter", "sales_report_suite",
+            "cafe_segments", "frequent_itemsets", "association_rules", "demand_forecast"}
+    for name, fn in inspect.getmembers(runs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != runs.__name__ or name in skip:
+            continue
+        plan = _plan(fn(spark, tables))
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, f"{name} uses {bad}"
