@@ -87,4 +87,4 @@ def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     positions = mixed.where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.explode("positions").alias("position"))
     joined = docs.join(positions, F.col("doc_id") == F.col("mixed_id"))
-    return joined.orderBy("position", "doc_id").select(*[docs[c] for c in docs.columns])
+    return joined.orderBy("position", "doc_id").select(docs.columns)

@@ -3,11 +3,16 @@ of one operator over all their rows."""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.chat_format import format_conversations, read_conversations
+from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.jaccard_join import near_duplicate_groups
 from salesmart.llm.mixing import mix_sources
+from salesmart.llm.personal_data import find_personal_data
+from salesmart.llm.quality_rules import judge_quality
+from salesmart.llm.secret_scan import scan_secrets
 from salesmart.llm.substring_dedup import remove_repeated_passages
 from salesmart.llm.token_files import read_token_files, write_token_files
 from salesmart.llm.web_archive import normalise_archives, read_pages, write_archives
@@ -47,3 +52,47 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of what the formatted text of each conversation gives back, in all and under the loss."""
+    read = read_conversations(format_conversations(turns))
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "valid",
+    )
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _spans(found: DataFrame, base: list[str]) -> DataFrame:
+    """Number of spans of each base kind, a digest of these spans, and all spans as text."""
+    of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    known = of(*base)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document."""
+    return _spans(scan_secrets(_table(spark, tables_dir, "documents")), ["assign", "access", "hex"])
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    return _spans(find_personal_data(_table(spark, tables_dir, "documents")), ["email", "ip", "card", "phone"])
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    return judge_quality(_table(spark, tables_dir, "documents"))
