@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from salesmart.llm.words import mix, owners, signed, slices, window_hashes, word_hashes
 
@@ -137,7 +138,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window <= PERIOD:
         raise ValueError(f"window must exceed {PERIOD} words")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select("doc_id", "text")  # without a cast both joins below share one shuffle of the texts
     known = docs.where("doc_id is not null")
     anchors = _lists(known.mapInArrow(_find_anchors(window), MET), "met > 0 or least < most")
     passages = _lists(known.join(anchors, "doc_id").mapInArrow(_extend(window), MET), "met = 2 or least < doc_id")
