@@ -36,12 +36,12 @@ def _anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _met(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per hash and document: (key, hash, doc_id, met).
+    """One row per hash and document: (hash, apart, doc_id, met).
 
-    ``key`` brings equal hashes of all batches together, and is the hash where that is null. Within this batch the smallest document
-    stands for all that hold the hash. The others are known to have met a smaller one (met = 2) and
-    get keys of their own, so a passage that many documents share doesn't gather in one task. The
-    smallest has met a larger one (met = 1) or none yet (0).
+    Rows with equal hash and apart meet. Within this batch the smallest document stands for all that
+    hold the hash, with a null apart. The others are known to have met a smaller one (met = 2) and
+    stay apart, so a passage that many documents share doesn't gather in one task. The smallest has
+    met a larger one (met = 1) or none yet (0).
     """
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
@@ -52,15 +52,14 @@ def _met(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     first[1:] = hashes[1:] != hashes[:-1]
     met = np.where(first, 0, 2)
     met[:-1][first[:-1] & ~first[1:]] = 1
-    keys = np.where(first, hashes, mix(hashes ^ mix(ids.view(np.uint64))))
     order = np.argsort(ids, kind="stable")  # rows of a document side by side take fewer bytes
     return pa.RecordBatch.from_arrays(
-        [pa.array(signed(keys[order])), pa.array(signed(hashes[order]), mask=first[order]), pa.array(ids[order]), pa.array(met[order].astype(np.int8))],
-        ["key", "hash", "doc_id", "met"],
+        [pa.array(signed(hashes[order])), pa.array(ids[order], mask=first[order]), pa.array(ids[order]), pa.array(met[order].astype(np.int8))],
+        ["hash", "apart", "doc_id", "met"],
     )
 
 
-MET = "key long, hash long, doc_id long, met byte"
+MET = "hash long, apart long, doc_id long, met byte"
 
 
 def _find_anchors(window: int):
@@ -121,10 +120,10 @@ def _remove(window: int):
 
 def _lists(rows: DataFrame, condition: str) -> DataFrame:
     """Per document the hashes whose meeting over all batches fulfils ``condition``."""
-    same = Window.partitionBy("key")
+    same = Window.partitionBy("hash", "apart")
     return (
         rows.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)})
-        .where(condition).groupBy("doc_id").agg(F.collect_set(F.coalesce("hash", "key")).alias("found"))
+        .where(condition).groupBy("doc_id").agg(F.collect_set("hash").alias("found"))
     )
 
 
