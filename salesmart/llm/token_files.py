@@ -9,7 +9,6 @@ Content of a frame, little-endian: number of documents (uint32); per document it
 the id is null (uint32) and its number of token ids (uint32); then all token ids (uint32).
 """
 
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,13 +29,12 @@ from salesmart.workspace import materialise, new_folder
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("null", "<u4"), ("tokens", "<u4")])
 SEEK = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-#: Text per frame: larger frames compress better, smaller ones are quicker to pick documents from.
-FRAME_BYTES = 1_000_000
+#: Token ids per frame: larger frames compress better, smaller ones are quicker to pick documents from.
+FRAME_TOKENS = 400_000
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
-_TAIL = re.compile(r"(?<=[A-Za-z])[.,;!?]+$")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -49,27 +47,35 @@ class WordEncoder:
     def __init__(self, path: str, lower_case: bool):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.lower_case, self.known = Tokenizer.from_file(path), lower_case, {}
+        self.tokenizer, self.lower_case = Tokenizer.from_file(path), lower_case
+        self.known, self.parts = {}, {}
 
     def _parts(self, word: str) -> tuple[str, ...]:
-        if not self.lower_case or "<|" in word:
+        """The word in the forms that words like it share. Letters beyond U+024F keep their case, as
+        libraries differ on some, and so do special tokens."""
+        if not self.lower_case or "<|" in word or max(word, default="") > "\u024f":
             return (word,)
-        word = word.translate(_LOWER)
-        tail = _TAIL.search(word)
-        return (word[:tail.start()], tail[0]) if tail else (word,)
+        word = word.lower()
+        core = word.rstrip(MARKS)
+        return (core, word[len(core):]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
+
+    def _learn(self, words: list[str]) -> None:
+        parts = list(map(self._parts, words))
+        new = list({part for each in parts for part in each} - self.parts.keys())
+        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[part] = np.array(encoded.ids, np.uint32).tobytes()
+        for word, each in zip(words, parts):
+            self.known[word] = b"".join([self.parts[part] for part in each])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, flat, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        parts = list(map(self._parts, words.dictionary.to_pylist()))
-        new = list({p for ps in parts for p in ps} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({p for ps in parts for p in ps})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, np.uint32).tobytes()
-        ids = [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
+        vocabulary = words.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known, self.parts = {}, {}
+        self._learn([word for word in vocabulary if word not in self.known])
+        ids = [self.known[word] for word in vocabulary]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         table, starts, codes = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths, words.indices.to_numpy()
         ends = np.cumsum(lengths[codes])
@@ -105,15 +111,19 @@ def _write(folder: str, tokenizer: str, end_id: int, lower_case: bool):
         path, table, rows = f"{folder}/part-{part:06d}.zst", [], []
         with written_whole(path) as put:
             offset = 0
-            for batch in slices(batches, "text", FRAME_BYTES):
+            for batch in slices(batches, "text"):
                 ids, lengths = encode(batch["text"])
-                ids = np.insert(ids, np.cumsum(lengths), end_id)
-                content = frame_content(ids, lengths + 1, batch["doc_id"])
-                packed = zstandard.compress(content, 3)
-                put(packed)
-                table.append((len(packed), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
-                rows.append((part, path, len(table) - 1, offset, len(packed), len(ids)))
-                offset += len(packed)
+                ends = np.cumsum(lengths)
+                ids, lengths, ends = np.insert(ids, ends, end_id), lengths + 1, ends + np.arange(1, len(ends) + 1)
+                cuts = [0, *(np.flatnonzero(np.diff(ends // FRAME_TOKENS)) + 1), len(ends)]
+                for first, last in zip(cuts, cuts[1:]):
+                    begin, end = ends[first] - lengths[first], ends[last - 1]
+                    content = frame_content(ids[begin:end], lengths[first:last], batch["doc_id"][first:last])
+                    packed = zstandard.compress(content, 3)
+                    put(packed)
+                    table.append((len(packed), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
+                    rows.append((part, path, len(table) - 1, offset, len(packed), int(end - begin)))
+                    offset += len(packed)
             put(seek_table(table))
         if rows:
             yield pa.RecordBatch.from_pylist([dict(zip(FRAMES.names, r)) for r in rows], FRAMES)
