@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -96,39 +96,47 @@ def segment_signatures(
     return np.concatenate(signatures), np.concatenate(holders)
 
 
-def _lists(values: np.ndarray, holders: np.ndarray, count: int) -> pa.Array:
-    order = np.argsort(holders, kind="stable")
-    ends = np.concatenate([[0], np.cumsum(np.bincount(holders, minlength=count))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(values[order])))
+def _describe(length: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, offsets = shingle_sets(batch["text"], length)
+            prints = np.zeros((2, batch.num_rows), np.uint64)
+            for k, salt in enumerate((11, 13)):
+                np.add.at(prints[k], owners(offsets), mix(shingles ^ np.uint64(salt)))
+            columns = [batch["doc_id"], pa.array(np.diff(offsets)), *[pa.array(signed(p)) for p in prints]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print_a", "print_b"])
 
+    return describe
 
-def _describe(length: int, percent: int):
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sign(length: int, percent: int):
+    """Rows (signature, band, doc_id, partner). Within a batch the smallest document with a signature
+    stands for all that have it; the others name it as their partner and needn't meet anyone else."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows, highs, segments = size_bands(percent)
         for batch in slices(batches, "text"):
             shingles, offsets = shingle_sets(batch["text"], length)
-            sizes, rows = np.diff(offsets), batch.num_rows
-            owner = owners(offsets)
-            prints = np.zeros((2, rows), np.uint64)
-            for k, salt in enumerate((11, 13)):
-                np.add.at(prints[k], owner, mix(shingles ^ np.uint64(salt)))
+            sizes, owner, ids = np.diff(offsets), owners(offsets), batch["doc_id"].to_numpy()
             first = np.searchsorted(highs, sizes)  # the lowest band that reaches this size
-            columns = []
             for band in (first, first + 1):
                 inside = band < len(lows)
                 inside[inside] = lows[band[inside]] <= sizes[inside]
                 picked = np.flatnonzero(inside)
-                chosen = inside[owner]
                 cuts = np.concatenate([[0], np.cumsum(sizes[picked])])
-                found, holder = segment_signatures(shingles[chosen], cuts, band[picked], segments[band[picked]])
-                columns.append(_lists(found, picked[holder], rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(signed(prints[0])), pa.array(signed(prints[1])),
-                 pa.array(first.astype(np.int32)), *columns],
-                ["doc_id", "n_shingles", "print_a", "print_b", "band", "own_band", "next_band"],
-            )
+                found, holder = segment_signatures(shingles[inside[owner]], cuts, band[picked], segments[band[picked]])
+                holder = picked[holder]
+                order = np.lexsort((ids[holder], found))
+                found, holder = found[order], holder[order]
+                fresh = np.ones(len(found), bool)
+                fresh[1:] = found[1:] != found[:-1]
+                partner = ids[holder[np.maximum.accumulate(np.where(fresh, np.arange(len(found)), 0))]]
+                order = np.argsort(holder, kind="stable")  # rows of a document side by side take fewer bytes
+                columns = [pa.array(signed(found[order])), pa.array(band[holder[order]].astype(np.int32)), pa.array(ids[holder[order]]),
+                           pa.array(partner[order], mask=fresh[order])]
+                yield pa.RecordBatch.from_arrays(columns, ["signature", "band", "doc_id", "partner"])
 
-    return describe
+    return sign
 
 
 def _sets(length: int):
@@ -186,24 +194,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     component unless an equal text has an id. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = materialise(
-        docs.mapInArrow(
-            _describe(shingle_words, percent),
-            "doc_id long, n_shingles long, print_a long, print_b long, band int, own_band array<long>, next_band array<long>",
-        )
-    )
+    described = materialise(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long"))
     prints = ["n_shingles", "print_a", "print_b"]
     classes = described.where("n_shingles > 0").groupBy(prints).agg(F.min("doc_id").alias("doc_id"))
-    signatures = (
-        described.join(classes, [*prints, "doc_id"], "left_semi")
-        .select("doc_id", "band", F.posexplode(F.array("own_band", "next_band")).alias("above", "found"))
-        .select(F.struct((F.col("band") + F.col("above")).alias("band"), "doc_id").alias("member"), F.explode("found").alias("signature"))
-    )
-    meeting = signatures.groupBy("signature").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
-    families = connected_components(
-        signatures.join(meeting.select("signature", "first"), "signature").select(F.col("member").alias("a"), F.col("first").alias("b"))
-    )
-    links = materialise(_links(docs, families, described, shingle_words, percent))
+    signatures = docs.where("doc_id is not null").mapInArrow(_sign(shingle_words, percent), "signature long, band int, doc_id long, partner long")
+    smallest = F.min("doc_id").over(Window.partitionBy("signature", "partner"))
+    meetings = signatures.withColumn("partner", F.coalesce("partner", smallest)).where("partner < doc_id").select("band", "doc_id", "partner").distinct()
+    families = connected_components(meetings.select(F.struct("band", "doc_id").alias("a"), F.struct("band", F.col("partner").alias("doc_id")).alias("b")))
+    links = materialise(_links(docs, families, classes, shingle_words, percent))
     groups = connected_components(links)
     labelled = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *prints, F.coalesce("component", "doc_id").alias("component_id")
@@ -213,13 +211,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
-def _links(docs: DataFrame, families: DataFrame, described: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, families: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Exact links within families, each family compared in blocks of bounded size."""
-    sizes = described.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    members = families.select(F.col("node.doc_id").alias("doc_id"), F.col("component").alias("family"))
+    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    members = families.select(F.col("node.doc_id").alias("doc_id"), F.col("component").alias("family")).join(sizes, "doc_id")
     blocks = (
-        members.join(sizes, "doc_id").groupBy("family")
-        .agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        members.groupBy("family")
+        .agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"), F.count("*").alias("members"))
+        .where("members > 1")
     )
     places = members.join(blocks, "family").groupBy("doc_id").agg(F.collect_set(F.struct("family", "blocks")).alias("families"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

@@ -31,6 +31,8 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("null", "<u4"), ("tokens", "<u4")])
 SEEK = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Token ids per frame: larger frames compress better, smaller ones are quicker to pick documents from.
 FRAME_TOKENS = 400_000
+#: Frames that one task reads back.
+FRAMES_A_TASK = 16
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 700_000
 
@@ -196,5 +198,5 @@ def read_token_files(frames: DataFrame) -> DataFrame:
     within = Window.partitionBy("part").orderBy("frame").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("tokens").over(within), F.lit(0))
     placed = frames.join(parts, "part").select("path", "frame", "offset", "packed", start.alias("start"))
-    spread = placed.repartition(F.col("path"), F.col("frame"))
+    spread = placed.repartition(frames.count() // FRAMES_A_TASK + 1, "path", "frame")
     return spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")

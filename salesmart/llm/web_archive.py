@@ -125,7 +125,8 @@ def normalise_archives(archives: DataFrame, folder: str | None = None) -> DataFr
     or be normalised already.
     """
     spark, folder = archives.sparkSession, folder or new_folder(archives.sparkSession, "archives")
-    written = materialise(archives.select("path").repartition("path").mapInArrow(_normalise(folder), "index string, records long"))
+    tasks = max(1, archives.count())  # a stated number keeps Spark from merging small partitions into one task
+    written = materialise(archives.select("path").repartition(tasks, "path").mapInArrow(_normalise(folder), "index string, records long"))
     if written.isEmpty():
         return spark.createDataFrame([], INDEX)
     return spark.read.schema(INDEX).json(f"{folder}/*.index.jsonl")
