@@ -16,6 +16,12 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # seconds are added so the built-in parser accepts the zone.
 _HOUR_MINUTE_BEFORE_ZONE = r"([T ][0-9]{1,2}:[0-9]{2})(?=\s*(?:[Zz]|[+-][0-9]|[A-Za-z]))"
 
+# The order time forms accepted: a year, month or date, then a clock time with its zone if any.
+_TIME_TEXT = (
+    r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?"
+    r"( *([Zz]|[+-][0-9].*|[A-Za-z].*))?)?)?)?$"
+)
+
 
 def _checked(raw: Column, typed: Column, what: str, strict: bool) -> Column:
     if not strict:
@@ -42,7 +48,8 @@ def to_timestamp(col: Column, strict: bool = False) -> Column:
     optionally followed by a zone offset or name, which is converted. Other text is NULL.
     """
     normalised = F.regexp_replace(F.trim(col), _HOUR_MINUTE_BEFORE_ZONE, "$1:00")
-    return _checked(col, normalised.try_cast("timestamp"), "timestamp", strict)
+    typed = F.when(normalised.rlike(_TIME_TEXT), normalised.try_cast("timestamp"))
+    return _checked(col, typed, "timestamp", strict)
 
 
 def cast_booleans(df: DataFrame, names: Iterable[str], strict: bool = False) -> DataFrame:

@@ -87,8 +87,8 @@ def basket_stats_per_cafe(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.groupBy("establishment_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("_lines").alias("orders_with_lines"),
-        (F.sum("_lines") / F.count("_lines")).alias("avg_lines"),
-        (F.coalesce(F.sum("_qty"), F.lit(0)) / F.count("_lines")).alias("avg_items"),
+        F.try_divide(F.sum("_lines"), F.count("_lines")).alias("avg_lines"),
+        F.try_divide(F.coalesce(F.sum("_qty"), F.lit(0)), F.count("_lines")).alias("avg_items"),
         F.avg("total_amount").alias("avg_order_value"),
     )
 
@@ -324,12 +324,11 @@ def item_gross_profit(lines: DataFrame, menu: DataFrame) -> DataFrame:
     difference, each rounded at the end."""
     fact = _lines_with_totals(lines)
     m = _menu_by_int(menu, F.col("cost").alias("_cost"))
-    joined = fact.join(m, fact["menu_item_id"] == m["_menu_key"], "inner")
-    cost_line = F.col("quantity").cast("decimal(20,0)") * F.col("_cost").cast("decimal(17,8)")
-    agg = joined.groupBy("menu_item_id").agg(
-        exact_sum(F.col("total_price")).alias("_rev"), F.sum(cost_line).alias("_cost_total")
-    )
-    return agg.select(
+    # Summed per item before the join, so an item that sells most of all lines is one row there.
+    per_item = fact.groupBy("menu_item_id").agg(exact_sum(F.col("total_price")).alias("_rev"), F.sum("quantity").alias("_qty"))
+    joined = per_item.join(m, per_item["menu_item_id"] == m["_menu_key"], "inner")
+    cost_total = F.col("_qty").cast("decimal(18,0)") * F.col("_cost").cast("decimal(20,8)")
+    return joined.withColumn("_cost_total", cost_total).select(
         "menu_item_id",
         F.round("_rev", 2).cast("double").alias("revenue"),
         F.round("_cost_total", 2).cast("double").alias("cost_total"),

@@ -1,8 +1,9 @@
 """Split order API responses into order rows and item rows.
 
 A response body counts only when it is exactly one complete JSON document (RFC 8259) that is an
-object. The body is parsed once into a VARIANT; wrapping it in ``[...]`` before parsing rejects
-trailing text and concatenated documents, which a lone parse would silently accept. Fields are
+object. The body is parsed once into a VARIANT, as the first of two elements of an array whose second
+is a hash of the body. Trailing text and concatenated documents, which a lone parse would silently
+accept, end the array early or add elements, and are rejected. Fields are
 then read from the variant with a check of their JSON type, so a field of another type is NULL
 rather than coerced. All of it runs as built-in expressions on the executors.
 """
@@ -18,9 +19,10 @@ EMPTY, MALFORMED, NOT_OBJECT, NO_CONTENT = "empty", "malformed", "not_object", "
 
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT when it is one complete JSON document, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(elements) == 1, F.element_at(elements, 1))
+    seal = F.sha2(body, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    sealed = F.try_variant_get(wrapped, "$[1]", "string") == seal
+    return F.when(sealed & (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:

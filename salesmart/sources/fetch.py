@@ -47,6 +47,10 @@ def http_get(request: dict, timeout: float) -> tuple[int, str]:
         return exc.code, exc.read().decode("utf-8", errors="replace")
     except (socket.timeout, TimeoutError) as exc:
         raise FetchTimeout(str(exc)) from exc
+    except urllib.error.URLError as exc:  # a timeout while connecting arrives wrapped
+        if isinstance(exc.reason, TimeoutError):
+            raise FetchTimeout(str(exc.reason)) from exc
+        raise
 
 
 def _call_all(transport: Transport, timeout: float, url_col: str, pass_cols: list[str]):

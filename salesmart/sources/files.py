@@ -1,6 +1,6 @@
 """File readers for the raw layers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +16,15 @@ CSV_OPTIONS = {
     "multiLine": "false",
 }
 
-# Column added by ``read_in_stored_order``: (file name, row index in file), which orders rows as
-# they are stored without a shuffle or a single-task numbering pass.
+# Column added by ``read_in_stored_order``: a key that orders rows as they were written, without a
+# shuffle or a single-task numbering pass.
 STORED_ORDER = "stored_order"
 
-# Scan splits up to which a table's file list is fetched to choose the stored-order key.
-LIST_FILES_UP_TO = 1024
+# Names of Spark's part files: the part's number and the id of the job that wrote it.
+_PART_FILE = r"part-([0-9]+)-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+
+# Files up to which the table of write jobs (about 100 bytes each) is sent to every task.
+SENT_FILES = 200_000
 
 
 def scan_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -59,25 +62,26 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_in_stored_order(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table plus ``stored_order``, a sortable key giving the stored row order.
-
-    The key comes from the file metadata, so it is exact however the scan is split into tasks:
-    the row index within the file (a bigint) when the table is one file, else
-    (modification time, path, row index): files in the order they were written, which for a
-    table grown by appends is landing order (Spark's part-file names carry a random id and do not
-    sort in that order), ties broken by path. The bigint form lets "latest row per key" run as a
-    hash aggregate.
+    """A Parquet table plus ``stored_order``, a sortable key giving the order of writing.
+
+    The key is (time at which the write job finished, job, part number, row index), so it doesn't
+    depend on which task of a job finished first, nor on how the scan is split. Jobs and part
+    numbers come from the names of Spark's part files. Any other file counts as a job of its own,
+    finished when the file was last changed.
     """
     df = spark.read.parquet(path)
-    # Files are listed only for a scan of at most LIST_FILES_UP_TO splits, so the list brought to
-    # Python stays small; a larger table takes the (file, row) key without listing.
-    if df.rdd.getNumPartitions() <= LIST_FILES_UP_TO and len(df.inputFiles()) <= 1:
-        return df.withColumn(STORED_ORDER, F.col("_metadata.row_index"))
-    return df.withColumn(
-        STORED_ORDER,
-        F.struct(
-            F.col("_metadata.file_modification_time").alias("written"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    name = F.element_at(F.split("path", "/"), -1)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    jobs = files.select(_write_job(name).alias("_job"), "modificationTime").groupBy("_job").agg(F.max("modificationTime").alias("_finished"))
+    if len(df.inputFiles()) <= SENT_FILES:
+        jobs = F.broadcast(jobs)
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, _PART_FILE, 1).try_cast("int")
+    placed = df.select("*", _write_job(file).alias("_job"), part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    key = F.struct(F.col("_finished").alias("written"), F.col("_job").alias("job"), F.col("_part").alias("part"), F.col("_row").alias("row"))
+    return placed.join(jobs, "_job").select(*df.columns, key.alias(STORED_ORDER))
+
+
+def _write_job(file_name: Column) -> Column:
+    """Id of the job that wrote a part file, or the name of any other file."""
+    return F.coalesce(F.nullif(F.regexp_extract(file_name, _PART_FILE, 2), F.lit("")), file_name)

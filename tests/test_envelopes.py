@@ -53,3 +53,13 @@ def test_unusable_reasons(spark):
         8: "malformed", 9: "malformed", 10: "malformed", 11: "no_content", 12: None, 13: "no_content",
         14: "empty", 15: "no_content", 16: None,
     }
+
+
+def test_text_after_the_object_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.sources.envelopes import body_status
+
+    bodies = ['{"items": []}', '{"items": []}]', '{"items": []}] trailing', '{"items": []}, {}', '{"items": []} {}', '{"items": []}],["x"']
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(body_status(F.col("body"))).collect()
+    assert [r[0] for r in found] == [None, *["malformed"] * 5]

@@ -93,3 +93,20 @@ def test_stored_order_across_files(spark, tmp_path):
     assert raw.schema["stored_order"].dataType.typeName() == "struct"
     got = sorted((r.id, r.created_at, r.copies) for r in current_orders(raw).collect())
     assert got == [(1, "c", 2), (2, "d", 2), (3, "e", 1)]
+
+
+def test_stored_order_does_not_depend_on_which_task_finished_first(spark, tmp_path):
+    import os
+
+    from salesmart.plans.dimensions import current_orders
+    from salesmart.sources import read_in_stored_order
+
+    folder = str(tmp_path / "orders")
+    schema = "created_at string, establishment_id bigint, id bigint, payment_method string, total_amount double"
+    rows = [(version, 1, k, "pix", 1.0) for version in ("old", "new") for k in range(50)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema).write.parquet(folder)
+    parts = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    assert len(parts) == 2
+    os.utime(os.path.join(folder, parts[0]), (1_700_000_900, 1_700_000_900))  # the first part ends last
+    os.utime(os.path.join(folder, parts[1]), (1_700_000_000, 1_700_000_000))
+    assert {r.created_at for r in current_orders(read_in_stored_order(spark, folder)).collect()} == {"new"}

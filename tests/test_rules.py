@@ -156,3 +156,30 @@ def test_project_columns_keeps_rows_and_order(spark):
     df = spark.createDataFrame([("1", "a", "2"), ("1", "a", "2")], "id string, name string, price string")
     out = text.project_columns(df, ["price", "name", "id"])
     assert out.columns == ["price", "name", "id"] and out.count() == 2
+
+
+def test_incomplete_order_times_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.casts import to_timestamp
+
+    texts = ["07:15", "12345", "2024-02-16 7", "T07:15", "2024-02-16 07:15", " 2024-02-16T07:15:30-03:00 ", "2024-02-16"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(to_timestamp(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in found] == [False] * 4 + [True] * 3
+
+
+def test_basket_stats_of_a_cafe_whose_orders_have_no_lines(spark):
+    from salesmart.plans.sales import basket_stats_per_cafe
+
+    orders = spark.createDataFrame([(1, 7, 5.0), (2, 8, 3.0)], "id bigint, establishment_id bigint, total_amount double")
+    lines = spark.createDataFrame([(1, 2), (1, 3)], "order_id bigint, quantity bigint")
+    found = {r.establishment_id: tuple(r)[1:] for r in basket_stats_per_cafe(orders, lines).collect()}
+    assert found == {7: (1, 1, 2.0, 5.0, 5.0), 8: (1, 0, None, None, 3.0)}
+
+
+def test_item_profit_worked_out_by_hand(spark):
+    from salesmart.plans.sales import item_gross_profit
+
+    lines = spark.createDataFrame([(3, 2, 4.5), (3, 1, 4.0), (9, 1, 1.0)], "menu_item_id bigint, quantity bigint, unit_price double")
+    menu = spark.createDataFrame([("3", 4.5, 1.25)], "id string, price double, cost double")
+    assert [tuple(r) for r in item_gross_profit(lines, menu).collect()] == [(3, 13.0, 3.75, 9.25)]
