@@ -36,12 +36,12 @@ def _anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _met(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per hash and document: (hash, apart, doc_id, met).
+    """Hashes with their documents: (hash, doc_id, met, known).
 
-    Rows with equal hash and apart meet. Within this batch the smallest document stands for all that
-    hold the hash, with a null apart. The others are known to have met a smaller one (met = 2) and
-    stay apart, so a passage that many documents share doesn't gather in one task. The smallest has
-    met a larger one (met = 1) or none yet (0).
+    Within this batch the smallest document stands for all that hold a hash, in a row that meets those
+    of other batches. It has met a larger document (met = 1) or none yet (0). The other documents
+    are known to have met a smaller one (met = 2). They have one row each with all such hashes in
+    known, so a passage that many documents share doesn't gather in one task.
     """
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
@@ -50,16 +50,21 @@ def _met(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     hashes, ids = hashes[fresh], ids[fresh]
     first = np.ones(len(hashes), bool)
     first[1:] = hashes[1:] != hashes[:-1]
-    met = np.where(first, 0, 2)
+    met = np.zeros(len(hashes), np.int8)
     met[:-1][first[:-1] & ~first[1:]] = 1
     order = np.argsort(ids, kind="stable")  # rows of a document side by side take fewer bytes
+    alone, rest = order[first[order]], order[~first[order]]
+    others, starts = np.unique(ids[rest], return_index=True)
+    ends = np.concatenate([np.zeros(len(alone), np.int32), starts, [len(rest)]]).astype(np.int32)
+    known = pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(hashes[rest])))
     return pa.RecordBatch.from_arrays(
-        [pa.array(signed(hashes[order])), pa.array(ids[order], mask=first[order]), pa.array(ids[order]), pa.array(met[order].astype(np.int8))],
-        ["hash", "apart", "doc_id", "met"],
+        [pa.array(signed(np.concatenate([hashes[alone], mix(others.view(np.uint64))]))), pa.array(np.concatenate([ids[alone], others])),
+         pa.array(np.concatenate([met[alone], np.full(len(others), 2, np.int8)])), known],
+        ["hash", "doc_id", "met", "known"],
     )
 
 
-MET = "hash long, apart long, doc_id long, met byte"
+MET = "hash long, doc_id long, met byte, known array<long>"
 
 
 def _find_anchors(window: int):
@@ -120,10 +125,11 @@ def _remove(window: int):
 
 def _lists(rows: DataFrame, condition: str) -> DataFrame:
     """Per document the hashes whose meeting over all batches fulfils ``condition``."""
-    same = Window.partitionBy("hash", "apart")
+    same = Window.partitionBy("hash")
+    single, known = F.collect_set(F.when(F.col("met") < 2, F.col("hash"))), F.flatten(F.collect_list(F.when(F.col("met") == 2, F.col("known"))))
     return (
         rows.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)})
-        .where(condition).groupBy("doc_id").agg(F.collect_set("hash").alias("found"))
+        .where(condition).groupBy("doc_id").agg(F.concat(single, known).alias("found"))
     )
 
 
