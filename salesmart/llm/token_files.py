@@ -9,6 +9,7 @@ Content of a frame, little-endian: number of documents (uint32); per document it
 the id is null (uint32) and its number of token ids (uint32); then all token ids (uint32).
 """
 
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,58 +34,81 @@ SEEK = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FRAME_TOKENS = 400_000
 #: Frames that one task reads back.
 FRAMES_A_TASK = 16
-#: Distinct words whose ids a worker remembers.
+#: Distinct parts of words whose ids a worker remembers.
 REMEMBERED = 700_000
 
-MARKS = ".,;:!?"
+#: Letters that have one lower-case form, and marks that a tokenizer parts from a word before them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = ".,;:!?*#$%&"
+#: End of the last token of a word, in vocabularies that have one.
+WORD_END = "</w>"
+#: Words encoded as one text.
+TOGETHER = 20_000
 
 
 class WordEncoder:
     """Ids of whole texts from a tokenizer that treats words between spaces on their own.
 
     Each distinct word is encoded once. With ``lower_case`` the tokenizer is known to ignore case
-    and to part letters from closing punctuation, so such forms of a word share one encoding.
+    and to part letters from closing marks, so such forms of a word share one encoding.
     """
 
     def __init__(self, path: str, lower_case: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.lower_case = Tokenizer.from_file(path), lower_case
-        self.known, self.parts = {}, {}
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """The word in the forms that words like it share. Letters beyond U+024F keep their case, as
-        libraries differ on some, and so do special tokens."""
-        if not self.lower_case or "<|" in word or max(word, default="") > "\u024f":
-            return (word,)
-        word = word.lower()
-        core = word.rstrip(MARKS)
-        return (core, word[len(core):]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
-
-    def _learn(self, words: list[str]) -> None:
-        parts = list(map(self._parts, words))
-        new = list({part for each in parts for part in each} - self.parts.keys())
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, np.uint32).tobytes()
-        for word, each in zip(words, parts):
-            self.known[word] = b"".join([self.parts[part] for part in each])
+        self.known: dict[str, bytes] = {"": b""}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word as a part that it shares with its other forms, and the marks that follow."""
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$" if self.lower_case else "^$")
+        core = pc.utf8_rtrim(words, MARKS)
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, f"^[{LETTERS}]+", ""), "")
+        return pc.if_else(plain, pc.utf8_lower(core), words), marks
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts. Words of letters go in as one text where the tokenizer marks word ends."""
+        plain = re.compile(f"[{LETTERS}]+").fullmatch if self.ends.any() else lambda part: None
+        words = [part for part in parts if plain(part)]
+        for start in range(0, len(words), TOGETHER):
+            some = words[start:start + TOGETHER]
+            (encoded,) = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            self.known.update((word, packed[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+        others = [part for part in parts if not plain(part)]
+        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = np.array(encoded.ids, np.uint32).tobytes()
+
+    def _ids(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the distinct parts, flat, with the first place and the number of each part's ids."""
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
+        new = [part for part in distinct if part not in self.known]
+        self._learn(new)
+        ids = [self.known[part] for part in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        codes = parts.indices.to_numpy()
+        return np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[codes], lengths[codes]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, flat, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        vocabulary = words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known, self.parts = {}, {}
-        self._learn([word for word in vocabulary if word not in self.known])
-        ids = [self.known[word] for word in vocabulary]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, starts, codes = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths, words.indices.to_numpy()
-        ends = np.cumsum(lengths[codes])
+        table, starts, lengths = self._ids(pa.concat_arrays(self._parts(words.dictionary)))
+        # A word's part and its marks follow each other.
+        codes = (words.indices.to_numpy()[:, None] + np.array([0, len(words.dictionary)])).ravel()
+        starts, lengths = starts[codes], lengths[codes]
+        ends = np.cumsum(lengths)
         total = ends[-1] if len(ends) else 0
-        flat = table[np.repeat(starts[codes] - (ends - lengths[codes]), lengths[codes]) + np.arange(total)]
+        flat = table[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return flat, np.diff(np.concatenate([[0], ends])[offsets])
+        return flat, np.diff(np.concatenate([[0], ends])[2 * offsets])
 
 
 @lru_cache(maxsize=1)
@@ -157,14 +181,14 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text), append ``end_id`` and write the ids.
 
-    Documents follow each other by ``order`` (doc_id, then text), through the files in name order.
+    Documents follow each other by ``order`` (doc_id, then a hash of the text), through the files in name order.
     Null and empty texts have the end id alone. The folder is a new one under the session's
     checkpoint folder unless given. Returns the frames written: part, path, frame, offset, packed
     (bytes) and tokens. An empty table gives no frames. ``lower_case`` says that the tokenizer
     ignores case; see WordEncoder.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
-    order = order or [F.col("doc_id"), F.col("text")]
+    order = order or [F.col("doc_id"), F.xxhash64("text")]
     keys = [key.alias(f"order_{k}") for k, key in enumerate(order)]
     names = [f"order_{k}" for k in range(len(order))]
     placed = docs.select(F.col("doc_id").cast("long"), "text", *keys).repartitionByRange(*names).sortWithinPartitions(*names)
