@@ -70,8 +70,7 @@ class WordEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts. Words of letters go in as one text where the tokenizer marks word ends."""
-        plain = re.compile(f"[{LETTERS}]+").fullmatch if self.ends.any() else lambda part: None
-        words = [part for part in parts if plain(part)]
+        words = list(filter(re.compile(f"[{LETTERS}]+").fullmatch, parts)) if self.ends.any() else []
         for start in range(0, len(words), TOGETHER):
             some = words[start:start + TOGETHER]
             (encoded,) = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
@@ -79,36 +78,31 @@ class WordEncoder:
             ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             packed = ids.tobytes()
             self.known.update((word, packed[a:b]) for word, a, b in zip(some, [0, *ends], ends))
-        others = [part for part in parts if not plain(part)]
+        others = [part for part in parts if part not in self.known]
         for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = np.array(encoded.ids, np.uint32).tobytes()
 
-    def _ids(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the distinct parts, flat, with the first place and the number of each part's ids."""
+    def _ids(self, parts: pa.Array) -> pa.ListArray:
+        """The list of ids of each part."""
         parts = parts.dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times quicker than to_pylist
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = [part for part in distinct if part not in self.known]
-        self._learn(new)
+        self._learn([part for part in distinct if part not in self.known])
         ids = [self.known[part] for part in distinct]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        codes = parts.indices.to_numpy()
-        return np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[codes], lengths[codes]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.uint32)).take(parts.indices)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, flat, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        table, starts, lengths = self._ids(pa.concat_arrays(self._parts(words.dictionary)))
-        # A word's part and its marks follow each other.
-        codes = (words.indices.to_numpy()[:, None] + np.array([0, len(words.dictionary)])).ravel()
-        starts, lengths = starts[codes], lengths[codes]
-        ends = np.cumsum(lengths)
-        total = ends[-1] if len(ends) else 0
-        flat = table[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+        # Each word's part is followed by its marks; every second offset then bounds whole words.
+        order = np.arange(2 * len(words.dictionary)).reshape(2, -1).T.ravel()
+        parts = self._ids(pa.concat_arrays(self._parts(words.dictionary)).take(pa.array(order)))
+        ids = pa.ListArray.from_arrays(parts.offsets.take(pa.array(np.arange(0, len(parts) + 1, 2))), parts.values).take(words.indices)
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return flat, np.diff(np.concatenate([[0], ends])[2 * offsets])
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[offsets])
 
 
 @lru_cache(maxsize=1)
