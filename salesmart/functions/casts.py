@@ -23,7 +23,8 @@ _TIME_TEXT = (
 )
 
 
-def _checked(raw: Column, typed: Column, what: str, strict: bool) -> Column:
+def checked(raw: Column, typed: Column, what: str, strict: bool) -> Column:
+    """``typed``, or with ``strict`` an error where ``raw`` is present and ``typed`` is not."""
     if not strict:
         return typed
     return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(F.concat(F.lit(f"cannot read as {what}: "), raw))).otherwise(typed)
@@ -32,13 +33,13 @@ def _checked(raw: Column, typed: Column, what: str, strict: bool) -> Column:
 def to_boolean(col: Column, strict: bool = False) -> Column:
     """Flag text as boolean: ignoring outer white space and case, ``1 t true y yes`` are true,
     ``0 f false n no`` are false, anything else is NULL."""
-    return _checked(col, col.try_cast("boolean"), "boolean", strict)
+    return checked(col, col.try_cast("boolean"), "boolean", strict)
 
 
 def to_double(col: Column, strict: bool = False) -> Column:
     """Decimal text as its nearest double; ``3,5``, ``n/a``, ``NaN`` or empty text give NULL."""
     typed = F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
-    return _checked(col, typed, "double", strict)
+    return checked(col, typed, "double", strict)
 
 
 def to_timestamp(col: Column, strict: bool = False) -> Column:
@@ -49,7 +50,7 @@ def to_timestamp(col: Column, strict: bool = False) -> Column:
     """
     normalised = F.regexp_replace(F.trim(col), _HOUR_MINUTE_BEFORE_ZONE, "$1:00")
     typed = F.when(normalised.rlike(_TIME_TEXT), normalised.try_cast("timestamp"))
-    return _checked(col, typed, "timestamp", strict)
+    return checked(col, typed, "timestamp", strict)
 
 
 def cast_booleans(df: DataFrame, names: Iterable[str], strict: bool = False) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.casts import checked
+
 # The upper bound written for an open range such as "50+".
 OPEN_RANGE_MAX = 50
 
@@ -18,9 +20,11 @@ def normalize_range(col: Column, open_max: int = OPEN_RANGE_MAX) -> Column:
 
 def range_bounds(normalised: Column) -> tuple[Column, Column]:
     """(lower, upper) bounds as int: the leading digits, and the digits after a hyphen that end the
-    text, else the lower bound. NULL when the text does not start with a digit."""
+    text, else the lower bound. A bound too large for an int is NULL, and so is the lower one when
+    the text does not start with a digit."""
     lower = (F.regexp_extract(normalised, r"^([0-9]+)", 1)).try_cast("int")
-    upper = F.coalesce((F.regexp_extract(normalised, r"-([0-9]+)\z", 1)).try_cast("int"), lower)
+    last = F.regexp_extract(normalised, r"-([0-9]+)\z", 1)
+    upper = F.when(last != "", last.try_cast("int")).otherwise(lower)
     return lower, upper
 
 
@@ -35,10 +39,13 @@ def parse_range(
     column: str = "seats",
     prefix: str = "seats",
     open_max: int = OPEN_RANGE_MAX,
+    strict: bool = False,
 ) -> DataFrame:
     """Rewrite ``column`` in normalised form and append ``min_<prefix>``, ``max_<prefix>`` and
-    ``avg_<prefix>`` (ints). Each step sees the previous step's output."""
+    ``avg_<prefix>`` (ints). Each step sees the previous step's output. With ``strict`` a
+    present text without both bounds raises."""
     df = df.withColumn(column, normalize_range(df[column], open_max))
     lower, upper = range_bounds(df[column])
+    lower, upper = (checked(df[column], bound, "range", strict) for bound in (lower, upper))
     df = df.withColumns({f"min_{prefix}": lower, f"max_{prefix}": upper})
     return df.withColumn(f"avg_{prefix}", range_midpoint(df[f"min_{prefix}"], df[f"max_{prefix}"]))

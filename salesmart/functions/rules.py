@@ -34,17 +34,24 @@ def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     return expr.otherwise(default)
 
 
+def _unknown(value: Column, null_label: str | None) -> list[tuple[Column, str]]:
+    return [] if null_label is None else [(value.isNull(), null_label)]
+
+
 def establishment_type(
     avg_seats: Column,
     has_wifi: Column,
     has_sockets: Column,
     small_below: int = 10,
     large_above: int = 40,
+    null_label: str | None = None,
 ) -> Column:
-    """Café type from average seats and amenities; bounds are strict and a NULL flag is not true."""
+    """Café type from average seats and amenities; bounds are strict and a NULL flag is not true.
+    Unknown seats get ``null_label`` if given."""
     large = avg_seats > large_above
     return classify(
         [
+            *_unknown(avg_seats, null_label),
             (avg_seats < small_below, COFFEE_STAND),
             (large & F.coalesce(has_wifi, F.lit(False)) & F.coalesce(has_sockets, F.lit(False)), COWORKING),
             (large, LARGE_CAFE),
@@ -53,14 +60,15 @@ def establishment_type(
     )
 
 
-def price_category(price: Column, budget_below: float = 10, premium_above: float = 20) -> Column:
-    """``Budget`` below 10, ``Standard`` from 10 to 20 inclusive, otherwise (NULL too) ``Premium``."""
+def price_category(price: Column, budget_below: float = 10, premium_above: float = 20, null_label: str | None = None) -> Column:
+    """``Budget`` below 10, ``Standard`` from 10 to 20 inclusive, otherwise ``Premium``. NULL
+    gets ``null_label`` if given, else ``Premium``."""
     return classify(
-        [(price < budget_below, BUDGET), (price.between(budget_below, premium_above), STANDARD)],
+        [*_unknown(price, null_label), (price < budget_below, BUDGET), (price.between(budget_below, premium_above), STANDARD)],
         PREMIUM,
     )
 
 
-def day_period(hour: Column) -> Column:
-    """Portuguese label of an hour of day 0-23."""
-    return classify([(hour.between(lo, hi), label) for lo, hi, label in DAY_PERIODS], OUTSIDE_HOURS)
+def day_period(hour: Column, null_label: str | None = None) -> Column:
+    """Portuguese label of an hour of day 0-23. An unknown hour gets ``null_label`` if given."""
+    return classify([*_unknown(hour, null_label), *((hour.between(lo, hi), label) for lo, hi, label in DAY_PERIODS)], OUTSIDE_HOURS)

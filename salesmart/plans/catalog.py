@@ -30,7 +30,7 @@ def _ordered(df: DataFrame, first: list[str]) -> DataFrame:
 def cafes_table(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Café catalogue: seat range normalised with bounds and midpoint, amenities as booleans,
     name and location trimmed, establishment type."""
-    df = parse_range(raw, "seats")
+    df = parse_range(raw, "seats", strict=strict)
     df = cast_booleans(df, CAFE_FLAGS, strict)
     df = trim_columns(df, ["name", "location"])
     df = df.withColumn("establishment_type", establishment_type(df["avg_seats"], df["has_wifi"], df["has_sockets"]))

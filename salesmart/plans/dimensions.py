@@ -36,8 +36,3 @@ def current_orders(raw_orders: DataFrame, order_col: str = STORED_ORDER, copies_
 def current_order_lines(raw_lines: DataFrame, order_col: str = STORED_ORDER, copies_col: str | None = "copies") -> DataFrame:
     """Last stored row per order line id, raw columns, plus how many rows carried that id."""
     return latest_by_key(raw_lines, ["id"], F.col(order_col), ITEM_COLUMNS, copies_col)
-
-
-def current_orders_enriched(raw_orders: DataFrame, order_col: str = STORED_ORDER) -> DataFrame:
-    """``orders_table`` over the current orders."""
-    return orders_table(current_orders(raw_orders, order_col, copies_col=None))

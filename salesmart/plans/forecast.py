@@ -1,7 +1,7 @@
 """Hourly demand forecast per café.
 
 The forecast for each hour of the coming week is the café's mean order count in the same
-weekday and hour over the last ``weeks`` full weeks of history (a seasonal average, the usual
+weekday and hour over the ``weeks`` weeks up to its own latest order (a seasonal average, the usual
 baseline for strongly weekly demand). Everything is grouped per (café, weekday, hour); the week
 to forecast is generated per café with ``sequence``, so no step gathers a café's history into one
 task and no cross join is needed.
@@ -23,34 +23,27 @@ def hourly_counts(orders: DataFrame) -> DataFrame:
 
 
 def demand_forecast(orders: DataFrame, weeks: int = 8, horizon_start=None) -> DataFrame:
-    """Expected orders per café for each of the ``HOURS_PER_WEEK`` hours after ``horizon_start``
-    (default: the hour after the latest order). Cafés with no order in the history window are
-    left out; hours without orders in a slot count as zero."""
+    """Expected orders per café for each of the ``HOURS_PER_WEEK`` hours from ``horizon_start``
+    (default: the hour after the latest order). Every café with a dated order before then has a
+    forecast; hours without orders in a slot count as zero. history_weeks is the number of weeks
+    that the café's means cover, fewer than ``weeks`` for a young café."""
     counts = hourly_counts(orders)
     if horizon_start is None:
-        last = counts.agg(F.max("hour_start")).first()[0]
-        if last is None:
-            return counts.select(
-                "establishment_id",
-                F.col("hour_start").alias("forecast_hour"),
-                F.lit(None).cast("string").alias("day_of_week"),
-                F.lit(None).cast("int").alias("order_hour"),
-                F.lit(None).cast("double").alias("expected_orders"),
-                F.lit(weeks).alias("history_weeks"),
-            ).limit(0)
-        horizon_start = last
-        start = F.lit(horizon_start) + F.expr("INTERVAL 1 HOUR")
+        start = F.lit(counts.agg(F.max("hour_start")).first()[0]).cast("timestamp") + F.expr("INTERVAL 1 HOUR")
     else:
         start = F.lit(horizon_start)
-    history_from = start - F.make_interval(weeks=F.lit(weeks))
-    recent = counts.where((F.col("hour_start") >= history_from) & (F.col("hour_start") < start))
-    slot_dow, slot_hour = F.dayofweek("hour_start"), F.hour("hour_start")
-    profile = recent.groupBy("establishment_id", slot_dow.alias("_dow"), slot_hour.alias("_hod")).agg(
-        (F.sum("orders") / F.lit(float(weeks))).alias("expected_orders")
+    counts = counts.where(F.col("hour_start") < start)
+    active = (F.unix_seconds(F.max("hour_start")) - F.unix_seconds(F.min("hour_start"))) / F.lit(HOURS_PER_WEEK * 3600)
+    cafes = counts.groupBy("establishment_id").agg(
+        F.max("hour_start").alias("_last"), F.least(F.lit(weeks), F.floor(active).cast("int") + 1).alias("history_weeks")
+    )
+    recent = counts.join(cafes, "establishment_id").where(F.col("hour_start") > F.col("_last") - F.make_interval(weeks=F.lit(weeks)))
+    profile = recent.groupBy("establishment_id", F.dayofweek("hour_start").alias("_dow"), F.hour("hour_start").alias("_hod")).agg(
+        (F.sum("orders") / F.max("history_weeks")).alias("expected_orders")
     )
-    cafes = recent.select("establishment_id").distinct()
     week = cafes.select(
         "establishment_id",
+        "history_weeks",
         F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("_i"),
     ).withColumn("forecast_hour", start + F.make_interval(hours=F.col("_i")))
     week = week.withColumns({"_dow": F.dayofweek("forecast_hour"), "_hod": F.hour("forecast_hour")})
@@ -61,5 +54,5 @@ def demand_forecast(orders: DataFrame, weeks: int = 8, horizon_start=None) -> Da
         F.date_format("forecast_hour", "EEEE").alias("day_of_week"),
         F.col("_hod").alias("order_hour"),
         F.coalesce(F.col("expected_orders"), F.lit(0.0)).alias("expected_orders"),
-        F.lit(weeks).alias("history_weeks"),
+        "history_weeks",
     )

@@ -395,8 +395,8 @@ def response_status_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unusable_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful calls with unusable bodies."""
-    return api.unusable_responses(Landed(spark, tables_dir).api_responses)
+    """Successful calls with unusable bodies, written to a new dead-letter folder."""
+    return unusable_responses_dead_letter(spark, tables_dir)
 
 
 def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,3 +503,30 @@ def sales_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.workspace import new_folder
 
     return publish_reports(spark, tables_dir, new_folder(spark, "reports"))
+
+
+def labels_with_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per label of the café, price and time rules, by default and with missing values apart."""
+    from salesmart.plans.labels import label_counts
+
+    t = Landed(spark, tables_dir)
+    cafes, menu, orders = catalog.cafes_table(t.current_cafes()), catalog.menu_items_table(t.current_menu()), catalog.orders_table(t.current_orders())
+    kind = rules.establishment_type(F.col("avg_seats"), F.col("has_wifi"), F.col("has_sockets"), null_label="Unknown")
+    return (
+        label_counts(cafes, "establishment_type", F.col("establishment_type"), kind)
+        .unionByName(label_counts(menu, "price_category", F.col("price_category"), rules.price_category(F.col("price"), null_label="Unknown")))
+        .unionByName(label_counts(orders, "day_period", F.col("day_period"), rules.day_period(F.col("order_hour"), null_label="Unknown")))
+    )
+
+
+def strict_cafe_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the café table to a new folder unless a value is unreadable; the values refused."""
+    from salesmart.jobs.catalogue import RefusedValues, publish_cafes, refused_cafe_values
+    from salesmart.workspace import new_folder
+
+    cafes = Landed(spark, tables_dir).cafes
+    try:
+        publish_cafes(cafes, new_folder(spark, "published-cafes"))
+    except RefusedValues:
+        pass  # the refused values are the result
+    return refused_cafe_values(cafes)

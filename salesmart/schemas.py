@@ -22,13 +22,6 @@ ITEM_SCHEMA = T.StructType(
     ]
 )
 
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("order", ORDER_SCHEMA),
-        T.StructField("items", T.ArrayType(ITEM_SCHEMA)),
-    ]
-)
-
 API_RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -53,4 +46,3 @@ ITEM_COLUMNS = [f.name for f in ITEM_SCHEMA.fields]
 
 # Amenity flags of the café catalogue and the dietary flags of the menu.
 CAFE_FLAGS = ["has_sockets", "has_toilet", "has_wifi", "can_take_calls"]
-MENU_FLAGS = ["is_available", "is_vegan", "is_gluten_free"]

@@ -56,17 +56,19 @@ def _stored_keys(spark: SparkSession, path: str, key: str) -> DataFrame | None:
         raise
 
 
-def parquet_keyed_append(df: DataFrame, path: str, key: str, order: Column | None = None, keep: str = "last") -> int:
+def parquet_keyed_append(df: DataFrame, path: str, key: str, order: Column | None = None, keep: str = "last", drop: tuple[str, ...] = ()) -> int:
     """Append to a Parquet table only rows whose ``key`` it lacks, each key once; returns the
     number of rows added. The rows are materialised before the write, so a retried task or a
-    second run cannot add a key twice (one writer at a time)."""
+    second run cannot add a key twice (one writer at a time). Columns in ``drop`` only serve to order
+    the rows and aren't stored. A missing table is created, if need be without rows."""
     spark = df.sparkSession
     # Cached only to avoid computing the batch twice (key range, then rows); a lost block is
     # recomputed from the same input. The rows to append are checkpointed, so they are fixed.
     batch = df.where(F.col(key).isNotNull()).persist()
-    new = materialise(new_rows_by_key(batch, _stored_keys(spark, path, key), key, order, keep, key_range(batch, key)))
+    stored = _stored_keys(spark, path, key)
+    new = materialise(new_rows_by_key(batch, stored, key, order, keep, key_range(batch, key)).drop(*drop))
     batch.unpersist()
     added = new.count()
-    if added:
+    if added or stored is None:
         new.write.mode("append").parquet(path)
     return added

@@ -2,8 +2,10 @@
 
 from salesmart.streaming.responses import (
     cafe_totals,
+    count_orders,
     fetch_outcomes,
     hourly_revenue,
+    hourly_revenue_by_cafe,
     load_incremental,
     read_response_stream,
     run_until_drained,
@@ -11,6 +13,6 @@ from salesmart.streaming.responses import (
 )
 
 __all__ = [
-    "cafe_totals", "fetch_outcomes", "hourly_revenue", "load_incremental",
+    "cafe_totals", "count_orders", "fetch_outcomes", "hourly_revenue", "hourly_revenue_by_cafe", "load_incremental",
     "read_response_stream", "run_until_drained", "write_running_totals",
 ]

@@ -7,9 +7,8 @@ response. Landing runs write their files in fetch order, so batches follow ``req
 
 Order ids repeat when the API returns an order again. The fact loads keep the earliest response
 of each id (within a batch by ``response_id``, across batches because earlier batches come
-first) and append only ids the fact lacks. The running aggregates deduplicate ids in the
-stream's state; that state holds every id seen, because a replay may come days later, so use the
-RocksDB state store provider for large histories.
+first) and append only ids the fact lacks. Order totals are counted from such a fact as well, so a
+replay is recognised however late it comes, and no stream keeps state that grows with the orders.
 """
 
 from collections.abc import Callable
@@ -47,12 +46,11 @@ def _load_batch(orders_path: str, items_path: str) -> Callable[[DataFrame, int],
         batch = batch.persist()
         orders = envelope_orders(batch).where(F.col("id").isNotNull())
         enriched = orders_table(orders.drop("requested_at")).withColumnRenamed("response_id", "_response_id")
-        enriched = enriched.select(*[c for c in enriched.columns if c != "_response_id"], "_response_id")
-        parquet_keyed_append(enriched, orders_path, "id", F.col("_response_id"), keep="first")
+        parquet_keyed_append(enriched, orders_path, "id", F.col("_response_id"), keep="first", drop=("_response_id",))
         items = envelope_items(batch, keep=("response_id",)).where(F.col("id").isNotNull())
         items = items.withColumn("total_price", line_total(F.col("quantity"), F.col("unit_price")))
         order = F.struct(F.col("response_id"), F.col("item_index"))
-        parquet_keyed_append(items, items_path, "id", order, keep="first")
+        parquet_keyed_append(items, items_path, "id", order, keep="first", drop=("response_id", "item_index"))
         batch.unpersist()
 
     return load
@@ -63,8 +61,7 @@ def load_incremental(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
 
     Each batch appends its orders, enriched as ``orders_table``, and its items with line totals;
     both appends skip ids already stored, so a batch replayed after a crash between the two
-    appends adds only what is missing. Facts carry the source ``_response_id`` (orders) or
-    ``response_id``/``item_index`` (items) for lineage."""
+    appends adds only what is missing."""
     stream = read_response_stream(spark, landing_dir)
     run_until_drained(
         lambda: stream.writeStream.foreachBatch(_load_batch(orders_path, items_path))
@@ -74,37 +71,52 @@ def load_incremental(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     )
 
 
-def _deduplicated_orders(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Envelope orders with an id, each id once.
+def count_orders(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str) -> None:
+    """Drain the responses landed since the last run into totals per café and hour of order time.
 
-    By default every id seen stays in the state, so a replay however late is still recognised.
-    With ``replay_horizon`` (such as ``"30 days"``) the state keeps an id only that long after
-    its fetch time, which bounds it; a replay arriving later would be counted again."""
-    orders = envelope_orders(stream).where(F.col("id").isNotNull())
-    if replay_horizon:
-        return orders.withWatermark("requested_at", replay_horizon).dropDuplicatesWithinWatermark(["id"])
-    return orders.dropDuplicates(["id"])
+    ``out_dir/orders`` holds each counted order once, from its earliest response, with the batch that
+    added it. ``out_dir/totals`` has a folder per batch, which a repeated batch writes again, so a
+    restart changes nothing. The checkpoint and ``out_dir`` belong together."""
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        orders = envelope_orders(batch).select(
+            "id", "establishment_id", "created_at", "total_amount", "response_id", F.lit(batch_id).cast("bigint").alias("added_by")
+        )
+        parquet_keyed_append(orders, f"{out_dir}/orders", "id", F.col("response_id"), keep="first")
+        added = batch.sparkSession.read.parquet(f"{out_dir}/orders").where(F.col("added_by") == batch_id)
+        hour = F.date_trunc("hour", to_timestamp(F.col("created_at"))).alias("window_start")
+        totals = added.groupBy("establishment_id", hour).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_amount").cast(EXACT_MONEY)).alias("exact"), F.max("id").alias("last_order_id")
+        )
+        totals.write.mode("overwrite").parquet(f"{out_dir}/totals/added_by={batch_id}")
 
-def hourly_revenue(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Running orders and exact revenue per one-hour window of order time; late orders update
-    their window whenever they arrive (no order is dropped for lateness)."""
-    orders = _deduplicated_orders(stream, replay_horizon).withColumn("_ts", to_timestamp(F.col("created_at"))).where(F.col("_ts").isNotNull())
-    return orders.groupBy(F.window("_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_amount").cast(EXACT_MONEY)).alias("_exact")
-    ).select(F.col("w.start").alias("window_start"), "orders", F.round("_exact", 2).cast("double").alias("revenue"))
+    stream = read_response_stream(spark, landing_dir)
+    run_until_drained(
+        lambda: stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
 
 
-def cafe_totals(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Running order count, exact revenue and greatest order id per café."""
-    orders = _deduplicated_orders(stream, replay_horizon)
-    return orders.groupBy("establishment_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.round(F.sum(F.col("total_amount").cast(EXACT_MONEY)), 2).cast("double").alias("revenue"),
-        F.max("id").alias("last_order_id"),
+def _summed(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/totals").groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), F.round(F.sum("exact"), 2).cast("double").alias("revenue"), F.max("last_order_id").alias("last_order_id")
     )
 
 
+def cafe_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Order count, exact revenue and greatest order id per café, from the totals of ``count_orders``."""
+    return _summed(spark, out_dir, ["establishment_id"])
+
+
+def hourly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orders and exact revenue per hour of order time, late orders included."""
+    return _summed(spark, out_dir, ["window_start"]).where("window_start is not null").drop("last_order_id")
+
+
+def hourly_revenue_by_cafe(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orders and exact revenue per café and hour of order time, late orders included."""
+    return _summed(spark, out_dir, ["establishment_id", "window_start"]).where("window_start is not null").drop("last_order_id")
+
+
 def fetch_outcomes(stream: DataFrame) -> DataFrame:
     """Running count of calls and last call time per (endpoint, status)."""
     return stream.groupBy("url", "status").agg(

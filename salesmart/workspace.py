@@ -5,7 +5,6 @@ Jobs that must cut lineage or stage rows write under the cluster's shared checkp
 no folder is configured, a fresh local one is created for the session.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -38,12 +37,3 @@ def materialise(df: DataFrame) -> DataFrame:
     writes see a fixed set of rows even if sources change or tasks are retried."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str | None:
-    """The local file path behind a ``file:`` URI or a plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

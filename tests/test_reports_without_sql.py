@@ -66,6 +66,14 @@ def test_forecast_matches_seasonal_mean(spark):
     assert sum(got.values()) == 3.0
 
 
+def test_forecast_covers_cafes_without_recent_orders(spark):
+    rows = [("2023-01-02 09:00", 1, 1, "pix", 1.0), ("2023-01-09 09:10", 1, 2, "pix", 1.0), ("2024-01-15 10:00", 2, 3, "pix", 1.0)]
+    out = demand_forecast(spark.createDataFrame(rows, "created_at string, establishment_id bigint, id bigint, payment_method string, total_amount double"))
+    got = {(r.establishment_id, r.day_of_week, r.order_hour, r.expected_orders, r.history_weeks) for r in out.where("expected_orders > 0").collect()}
+    assert got == {(1, "Monday", 9, 1.0, 2), (2, "Monday", 10, 1.0, 1)}
+    assert out.count() == 2 * 168
+
+
 def test_segments_are_deterministic(spark, tables):
     from salesmart.landed import Landed
 

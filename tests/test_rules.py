@@ -183,3 +183,31 @@ def test_item_profit_worked_out_by_hand(spark):
     lines = spark.createDataFrame([(3, 2, 4.5), (3, 1, 4.0), (9, 1, 1.0)], "menu_item_id bigint, quantity bigint, unit_price double")
     menu = spark.createDataFrame([("3", 4.5, 1.25)], "id string, price double, cost double")
     assert [tuple(r) for r in item_gross_profit(lines, menu).collect()] == [(3, 13.0, 3.75, 9.25)]
+
+
+def test_missing_values_get_their_own_label_on_request(spark):
+    from salesmart.functions.rules import day_period, price_category
+    from salesmart.plans.labels import label_counts
+
+    df = spark.createDataFrame([(None, None), (5.0, 3), (25.0, 9)], "price double, hour int")
+    prices = label_counts(df, "price", price_category(F.col("price")), price_category(F.col("price"), null_label="Unknown"))
+    assert {tuple(r) for r in prices.collect()} == {("price", "Budget", 1, 1), ("price", "Premium", 2, 1), ("price", "Unknown", 0, 1)}
+    assert [r[0] for r in df.select(day_period(F.col("hour"), null_label="Unknown")).collect()] == ["Unknown", "Fora do horário", "Manhã"]
+
+
+def test_strict_publication_keeps_the_earlier_table(spark, tmp_path):
+    from salesmart.jobs.catalogue import RefusedValues, publish_cafes, refused_cafe_values
+    from salesmart.schemas import CAFE_COLUMNS
+
+    def cafes(*changes):  # catalogue rows made up for the test
+        fields = {c: "1" for c in CAFE_COLUMNS} | {"seats": "60+", "has_wifi": None}
+        return spark.createDataFrame([tuple((fields | change)[c] for c in CAFE_COLUMNS) for change in changes], ", ".join(f"{c} string" for c in CAFE_COLUMNS))
+
+    path = str(tmp_path / "cafes")
+    publish_cafes(cafes({"id": "7"}), path)
+    bad = cafes({"id": "8", "seats": " 20-30", "has_wifi": "on"}, {"id": "9", "seats": "1-99999999999"}, {"id": "10", "seats": ""})
+    with pytest.raises(RefusedValues):
+        publish_cafes(bad, path)
+    assert [r.id for r in spark.read.parquet(path).collect()] == ["7"]
+    got = {(r.id, r.column_name, r.value) for r in refused_cafe_values(bad).collect()}
+    assert got == {("8", "seats", " 20-30"), ("8", "has_wifi", "on"), ("9", "seats", "1-99999999999"), ("10", "seats", "")}

@@ -6,8 +6,7 @@ import json
 
 from salesmart.schemas import API_RESPONSE_SCHEMA
 from salesmart.sinks import land_json
-from salesmart.streaming import cafe_totals, load_incremental, read_response_stream
-from salesmart.streaming.responses import write_running_totals
+from salesmart.streaming import cafe_totals, count_orders, hourly_revenue, hourly_revenue_by_cafe, load_incremental
 
 
 def _body(order_id, cafe, amount, items):
@@ -39,14 +38,25 @@ def test_load_incremental_runs_and_restarts(spark, tmp_path):
     assert got_items == [(100, 2.01), (101, 2.01), (102, 2.0)]
 
 
-def test_running_cafe_totals_count_each_order_once(spark, tmp_path):
+def test_order_totals_count_each_order_from_its_earliest_response(spark, tmp_path):
     landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    land_json(_responses(spark, [(1, _body(10, 7, 6.0, [])), (2, _body(11, 7, 1.25, []))]), landing)
-    write_running_totals(cafe_totals(read_response_stream(spark, landing)), ckpt, out)
-    land_json(_responses(spark, [(3, _body(10, 7, 6.0, [])), (4, _body(12, None, 2.0, []))]), landing)
-    write_running_totals(cafe_totals(read_response_stream(spark, landing)), ckpt, out)
-    got = sorted((r.establishment_id or -1, r.orders, r.revenue, r.last_order_id) for r in spark.read.parquet(out).collect())
-    assert got == [(-1, 1, 2.0, 12), (7, 2, 7.25, 11)]
+    land_json(_responses(spark, [(2, _body(10, 7, 9.0, [])), (1, _body(10, 7, 6.0, [])), (3, _body(11, 7, 1.25, []))]), landing)
+    count_orders(spark, landing, ckpt, out)
+    land_json(_responses(spark, [(4, _body(10, 7, 5.0, [])), (5, _body(12, None, 2.0, []))]), landing)
+    for _ in range(2):  # a run without new responses changes nothing
+        count_orders(spark, landing, ckpt, out)
+        got = sorted((r.establishment_id or -1, r.orders, r.revenue, r.last_order_id) for r in cafe_totals(spark, out).collect())
+        assert got == [(-1, 1, 2.0, 12), (7, 2, 7.25, 11)]
+    hour = dt.datetime(2024, 1, 1, 8)
+    assert [tuple(r) for r in hourly_revenue(spark, out).collect()] == [(hour, 3, 9.25)]
+    assert {tuple(r) for r in hourly_revenue_by_cafe(spark, out).collect()} == {(7, hour, 2, 7.25), (None, hour, 1, 2.0)}
+
+
+def test_order_totals_of_responses_without_orders_are_empty(spark, tmp_path):
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    land_json(_responses(spark, [(1, "{}")]), landing)
+    count_orders(spark, landing, ckpt, out)
+    assert cafe_totals(spark, out).collect() == []
 
 
 def test_ingest_api_fetches_lands_and_loads(spark, tmp_path):
@@ -72,12 +82,3 @@ def test_ingest_api_fetches_lands_and_loads(spark, tmp_path):
     }
     assert [r.id for r in spark.read.parquet(paths[2]).collect()] == [20]
     assert [(r.id, r.total_price) for r in spark.read.parquet(paths[3]).collect()] == [(200, 2.01)]
-
-
-def test_bounded_replay_state_counts_replays_within_the_horizon_once(spark, tmp_path):
-    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
-    land_json(_responses(spark, [(1, _body(10, 7, 6.0, [])), (2, _body(10, 7, 6.0, []))]), landing)
-    write_running_totals(cafe_totals(read_response_stream(spark, landing), replay_horizon="30 days"), ckpt, out)
-    land_json(_responses(spark, [(3, _body(10, 7, 6.0, [])), (4, _body(11, 7, 1.0, []))]), landing)
-    write_running_totals(cafe_totals(read_response_stream(spark, landing), replay_horizon="30 days"), ckpt, out)
-    assert [(r.establishment_id, r.orders, r.revenue) for r in spark.read.parquet(out).collect()] == [(7, 2, 7.0)]
