@@ -40,7 +40,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
     encoded = split.flatten().dictionary_encode()
-    vocabulary = encoded.dictionary.to_pylist()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times quicker than to_pylist
     table = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))
     codes = encoded.indices.to_numpy()
     real = np.fromiter(map(bool, vocabulary), bool, len(vocabulary))[codes]
