@@ -10,7 +10,6 @@ from salesmart.plans.catalog import (
     MENU_ITEMS_TABLE_COLUMNS,
     cafes_table,
     menu_items_table,
-    orders_table,
 )
 from salesmart.schemas import ITEM_COLUMNS, ORDER_COLUMNS
 from salesmart.sources.files import STORED_ORDER
