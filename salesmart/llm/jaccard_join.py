@@ -28,7 +28,7 @@ from salesmart.llm.words import mix, owners, signed, slices, window_hashes, word
 from salesmart.workspace import materialise
 
 #: Ratio of the largest to the smallest set size of a band. Wider bands need more segments,
-#: narrower ones put more sets into two bands.
+#: narrower ones put each set into more bands.
 BAND_WIDTH = 1.4
 #: Segments with up to so many shingles are matched together with the next segment.
 WEAK = 2
@@ -119,9 +119,10 @@ def _sign(length: int, percent: int):
             shingles, offsets = shingle_sets(batch["text"], length)
             sizes, owner, ids = np.diff(offsets), owners(offsets), batch["doc_id"].to_numpy()
             first = np.searchsorted(highs, sizes)  # the lowest band that reaches this size
-            for band in (first, first + 1):
-                inside = band < len(lows)
-                inside[inside] = lows[band[inside]] <= sizes[inside]
+            last = np.searchsorted(lows, sizes, side="right") - 1  # the highest one that begins at or below it
+            for step in range(np.max(last - first, initial=-1) + 1):
+                band = first + step
+                inside = band <= last
                 picked = np.flatnonzero(inside)
                 cuts = np.concatenate([[0], np.cumsum(sizes[picked])])
                 found, holder = segment_signatures(shingles[inside[owner]], cuts, band[picked], segments[band[picked]])
