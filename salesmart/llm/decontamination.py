@@ -1,67 +1,47 @@
 """Passages of benchmark items in documents.
 
-Windows of an item's size get SimHash fingerprints of their word shingles. A fingerprint has 64 bits
-in 16 blocks. Two fingerprints that differ in 15 bits or fewer are equal in at least one block, so
-meeting on any equal block finds every pair within that radius. The pairs found are then compared
-exactly by their shingles.
-
-A passage that is similar enough holds whole shingles of its item, so only windows that begin at,
-or a few words before, a run of benchmark shingles need a fingerprint.
+A passage that is similar enough holds a least number of its item's shingles. So it holds one of any
+set of shingles that leaves out fewer than that, and an item's rarest ones tell which documents to
+look at. There, all places with shingles of that item show where so many lie close enough together.
+Only those windows are compared, exactly, by their shingles. No similar passage is lost on the way.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.word_columns import shingle_hashes, words_of
 from salesmart.workspace import materialise
 
 SHINGLE = 5
-BLOCKS, RADIUS = 16, 15
-#: Window sizes grow by this factor. An item is fingerprinted by as many of its first words.
-GROWTH = 1.1
-#: Most words under a fingerprint; bit counts have 16 bits.
-LONGEST = 32_000
 #: The benchmark is sent to every task while it has at most so many shingles (16 bytes each), and joined by shuffling beyond.
 SENT_SHINGLES = 2_000_000
+#: Guards comparisons with a share of a sum against rounding.
+ROUNDING = 1e-9
 
 
-def _lengths() -> list[int]:
-    lengths = {SHINGLE, LONGEST} | {math.ceil(GROWTH**k) for k in range(1, 120)}
-    return sorted(n for n in lengths if SHINGLE <= n <= LONGEST)
-
-
-def simhash(hashes: Column) -> Column:
-    """64-bit SimHash of an array of hashes.
-
-    Four bit counts of 16 bits share one number: number k counts bits k, k + 16, k + 32 and k + 48,
-    which make up block k of the fingerprint."""
-    lanes, none = F.lit(0x0001000100010001), F.lit(0).cast("long")
-    shifted = lambda number, by: F.call_function("shiftrightunsigned", number, by)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda k: F.aggregate(hashes, none, lambda a, h: a + shifted(h, k).bitwiseAND(lanes)))
-    bit = lambda count, j: F.when(shifted(count, F.lit(16 * j)).bitwiseAND(F.lit(0xFFFF)) * 2 > F.size(hashes), 1 << j).otherwise(0)
-    blocks = F.transform(counts, lambda count, k: F.call_function("shiftleft", sum((bit(count, j) for j in range(1, 4)), bit(count, 0)).cast("long"), 4 * k))
-    return F.aggregate(blocks, none, lambda a, block: a.bitwiseOR(block))
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    """A row per block of the fingerprint, with the block's number and value."""
-    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-    return rows.withColumn("value", F.expr("shiftrightunsigned(fingerprint, 4 * block) & 15"))
-
-
-def _items(benchmark: DataFrame) -> DataFrame:
-    """Items with their shingles, each weighing one over the number of items that hold it."""
+def _items(benchmark: DataFrame, similarity: float) -> DataFrame:
+    """Items with their number of shingles in order (length), their distinct shingles grouped by how
+    many items hold them, rarest first, and the least number of them in a similar passage."""
     items = benchmark.select("item_id", words_of(F.lower("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    items = items.select("item_id", F.size("words").alias("item_words"), shingle_hashes("words", SHINGLE).alias("hashes"))
-    single = items.select("item_id", F.explode(F.array_distinct("hashes")).alias("hash"))
-    weights = single.groupBy("hash").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weighed = single.join(weights, "hash").groupBy("item_id").agg(F.collect_set(F.struct("hash", "weight")).alias("shingles"))
-    length = F.array_max(F.filter(F.array(*map(F.lit, _lengths())), lambda n: n <= F.col("item_words")))
-    items = items.join(weighed, "item_id").withColumn("length", length)
-    return items.withColumn("first", F.slice("hashes", 1, F.col("length") - SHINGLE + 1)).select(
-        "item_id", "item_words", "length", "shingles", simhash(F.col("first")).alias("fingerprint"))
+    items = items.select("item_id", (F.size("words") - SHINGLE + 1).alias("length"), F.explode(F.array_distinct(shingle_hashes("words", SHINGLE))).alias("hash"))
+    holders = items.groupBy("hash").agg(F.count("*").alias("holders"))
+    groups = items.join(holders, "hash").groupBy("item_id", "length", "holders").agg(F.collect_set("hash").alias("hashes"))
+    items = groups.groupBy("item_id", "length").agg(F.sort_array(F.collect_list(F.struct("holders", "hashes"))).alias("groups"))
+    items = items.withColumn("weight", F.aggregate("groups", F.lit(0.0), lambda a, g: a + F.size(g.hashes) / g.holders))
+    begin = F.struct((similarity * F.col("weight") - ROUNDING).alias("left"), F.lit(0).alias("taken"))
+    taken = lambda a, g: F.least(F.size(g.hashes), F.greatest(F.ceil(a.left * g.holders), F.lit(0)).cast("int"))
+    step = lambda a, g: F.struct((a.left - taken(a, g) / g.holders).alias("left"), (a.taken + taken(a, g)).alias("taken"))
+    return items.select("*", F.flatten("groups.hashes").alias("hashes"), F.aggregate("groups", begin, step, lambda a: a.taken).alias("least"))
+
+
+def _starts(places: str) -> Column:
+    """Where windows with enough shingles of the item begin: at the start of a run of them or a few
+    words before, and inside a run after a shingle that the window holds again."""
+    near = lambda at, start: F.coalesce(at < start + F.col("length"), F.lit(False))
+    before = lambda k: F.get(places, k - 1)
+    begins = F.filter(places, lambda p, k: near(F.get(places, k + F.col("least") - 1).at, p.at) & (
+        (k == 0) | (p.at - before(k).at > 1) | near(before(k).again, p.at)))
+    return F.array_distinct(F.flatten(F.transform(begins, lambda p: F.sequence(F.greatest(p.at - SHINGLE, F.lit(0)), p.at))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -74,33 +54,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     with it, any other one. Null and empty texts match nothing, nor do items under five words. Rows
     without an id are ignored, and rows with equal ids give one result. So do repeated items.
     """
-    items = materialise(_items(benchmark.where("item_id is not null").dropDuplicates(["item_id"])))
-    size = items.agg(F.sum(F.size("shingles")).alias("shingles"), F.max("item_words").alias("words"), F.array_sort(F.collect_set("length")).alias("lengths")).first()
-    sent = F.broadcast if (size.shingles or 0) <= SENT_SHINGLES else lambda rows: rows
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    hashed = texts.select("doc_id", words_of(F.lower("text")).alias("words")).select("doc_id", shingle_hashes("words", SHINGLE).alias("hashes"))
-    known = items.select(F.explode("shingles.hash").alias("hash")).distinct()
+    items = materialise(_items(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), similarity))
+    sent = F.broadcast if (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= SENT_SHINGLES else lambda rows: rows
+    text = ["doc_id", "version"]  # rows with equal ids can have different texts
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    hashed = texts.select(*text, words_of(F.lower("text")).alias("words")).select(*text, shingle_hashes("words", SHINGLE).alias("hashes"))
+    held = items.select("item_id", F.explode("hashes").alias("hash"))
     # The outer form spares a filter on the array's size, for which Spark would build the array twice.
-    touched = hashed.select("doc_id", F.posexplode_outer("hashes").alias("at", "hash")).join(sent(known), "hash", "left_semi")
-    runs = touched.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
-    runs = runs.select("doc_id", F.filter("at", lambda at, k: F.coalesce(at - F.get("at", k - 1) > 1, F.lit(True))).alias("runs"))
-    near = texts.join(runs, "doc_id").select("doc_id", "runs", words_of(F.lower("text")).alias("words"))
-    near = near.select("doc_id", "runs", shingle_hashes("words", SHINGLE).alias("hashes"))
-    starts = F.array_distinct(F.flatten(F.transform("runs", lambda at: F.sequence(F.greatest(at - SHINGLE, F.lit(0)), at))))
-    windows = near.select("doc_id", "hashes", F.explode(starts).alias("start_word"))
-    windows = windows.select("doc_id", "start_word", F.slice("hashes", F.col("start_word") + 1, size.words or 1).alias("part"))
-    lengths = F.explode(F.array(*map(F.lit, size.lengths)).cast("array<int>")).alias("length")
-    windows = windows.select("*", lengths).withColumn("first", F.slice("part", 1, F.col("length") - SHINGLE + 1)).withColumn("fingerprint", simhash(F.col("first"))).drop("first")
-    index = _blocks(items.select("item_id", "length", "fingerprint")).withColumnRenamed("fingerprint", "item_fingerprint")
-    pairs = _blocks(windows).join(sent(index), ["length", "block", "value"])
-    first_equal = F.expr(f"filter(sequence(0, {BLOCKS - 1}), b -> shiftrightunsigned(fingerprint ^ item_fingerprint, 4 * b) & 15 = 0)[0]")
-    within = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
-    pairs = pairs.where(within).where(F.col("block") == first_equal).select("doc_id", "start_word", "part", "item_id")
-    compared = pairs.join(sent(items.select("item_id", "item_words", "shingles")), "item_id")
-    compared = compared.withColumn("window", F.array_distinct(F.slice("part", 1, F.col("item_words") - SHINGLE + 1)))
-    compared = compared.withColumn("common", F.filter("shingles", lambda s: F.array_contains("window", s.hash)))
-    weight = lambda shingles: F.aggregate(shingles, F.lit(0.0), lambda a, s: a + s.weight)
-    alike = weight("common") / (weight("shingles") + F.size("window") - F.size("common"))
+    touched = materialise(hashed.select(*text, F.posexplode_outer("hashes").alias("at", "hash")).join(sent(held.select("hash").distinct()), "hash", "left_semi"))
+    rarest = items.select("item_id", F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - F.col("least") + 1)).alias("hash"))
+    pairs = touched.join(sent(rarest), "hash").select(*text, "item_id").distinct()
+    places = touched.distinct().join(pairs, text).join(sent(held), ["item_id", "hash"])
+    places = places.withColumn("again", F.lead("at").over(Window.partitionBy(*text, "item_id", "hash").orderBy("at")))
+    places = places.groupBy(*text, "item_id").agg(F.sort_array(F.collect_list(F.struct("at", "again"))).alias("places"))
+    starts = places.join(sent(items.select("item_id", "length", "least")), "item_id").select(*text, "item_id", "length", _starts("places").alias("starts"))
+    starts = materialise(starts.where(F.size("starts") > 0))
+    windows = texts.join(starts, text).select("doc_id", "item_id", "length", "starts", words_of(F.lower("text")).alias("words"))
+    windows = windows.select("doc_id", "item_id", "length", "starts", shingle_hashes("words", SHINGLE).alias("hashes"))
+    windows = windows.select("doc_id", "item_id", "length", "hashes", F.explode("starts").alias("start_word"))
+    windows = windows.select("doc_id", "item_id", "start_word", F.array_distinct(F.slice("hashes", F.col("start_word") + 1, F.col("length"))).alias("window"))
+    compared = windows.join(sent(items.select("item_id", "groups", "weight")), "item_id")
+    common = F.transform("groups", lambda g: F.struct(g.holders.alias("holders"), F.size(F.array_intersect("window", g.hashes)).alias("count")))
+    compared = compared.select("doc_id", "item_id", "start_word", "weight", F.size("window").alias("size"), common.alias("common"))
+    count = F.aggregate("common", F.lit(0), lambda a, c: a + c["count"])
+    weight = F.aggregate("common", F.lit(0.0), lambda a, c: a + c["count"] / c.holders)
+    alike = weight / (F.col("weight") + F.col("size") - count)
     found = compared.select("doc_id", "item_id", "start_word", alike.alias("similarity")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start_word"))
