@@ -31,7 +31,8 @@ def _items(benchmark: DataFrame, similarity: float) -> DataFrame:
     begin = F.struct((similarity * F.col("weight") - ROUNDING).alias("left"), F.lit(0).alias("taken"))
     taken = lambda a, g: F.least(F.size(g.hashes), F.greatest(F.ceil(a.left * g.holders), F.lit(0)).cast("int"))
     step = lambda a, g: F.struct((a.left - taken(a, g) / g.holders).alias("left"), (a.taken + taken(a, g)).alias("taken"))
-    return items.select("*", F.flatten("groups.hashes").alias("hashes"), F.aggregate("groups", begin, step, lambda a: a.taken).alias("least"))
+    items = items.select("*", F.flatten("groups.hashes").alias("hashes"), F.aggregate("groups", begin, step, lambda a: a.taken).alias("by_weight"))
+    return items.withColumn("least", F.least("by_weight", F.ceil(similarity * F.size("hashes") - ROUNDING).cast("int"))).drop("by_weight")
 
 
 def _starts(places: str) -> Column:
@@ -50,9 +51,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
 
     Compares lower-cased texts of ``docs`` (doc_id, text) and ``benchmark`` (item_id, text) by
     shingles of five words. Similarity is the weight of the shingles common to window and item over
-    the weight of all their shingles; a shingle of the item weighs one over the number of items
-    with it, any other one. Null and empty texts match nothing, nor do items under five words. Rows
-    without an id are ignored, and rows with equal ids give one result. So do repeated items.
+    the weight of all their shingles. It is taken twice and the higher one counts: with equal
+    weights, so that near copies of a text in several items are found, and with shingles of the item
+    weighing one over the number of items with them, so that common phrases matter less. Null and
+    empty texts match nothing, nor do items under five words. Rows without an id are ignored, and
+    rows with equal ids give one result. So do repeated items.
     """
     items = materialise(_items(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), similarity))
     sent = F.broadcast if (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= SENT_SHINGLES else lambda rows: rows
@@ -73,12 +76,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     windows = windows.select("doc_id", "item_id", "length", "starts", shingle_hashes("words", SHINGLE).alias("hashes"))
     windows = windows.select("doc_id", "item_id", "length", "hashes", F.explode("starts").alias("start_word"))
     windows = windows.select("doc_id", "item_id", "start_word", F.array_distinct(F.slice("hashes", F.col("start_word") + 1, F.col("length"))).alias("window"))
-    compared = windows.join(sent(items.select("item_id", "groups", "weight")), "item_id")
+    compared = windows.join(sent(items.select("item_id", "groups", "hashes", "weight")), "item_id")
     common = F.transform("groups", lambda g: F.struct(g.holders.alias("holders"), F.size(F.array_intersect("window", g.hashes)).alias("count")))
-    compared = compared.select("doc_id", "item_id", "start_word", "weight", F.size("window").alias("size"), common.alias("common"))
+    compared = compared.select("doc_id", "item_id", "start_word", "weight", "hashes", F.size("window").alias("size"), common.alias("common"))
     count = F.aggregate("common", F.lit(0), lambda a, c: a + c["count"])
     weight = F.aggregate("common", F.lit(0.0), lambda a, c: a + c["count"] / c.holders)
-    alike = weight / (F.col("weight") + F.col("size") - count)
+    alike = F.greatest(count / (F.size("hashes") + F.col("size") - count), weight / (F.col("weight") + F.col("size") - count))
     found = compared.select("doc_id", "item_id", "start_word", alike.alias("similarity")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start_word"))
