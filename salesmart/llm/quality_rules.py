@@ -1,8 +1,11 @@
 """Quality rules: plain counts of a text, and how far its letters and words are from its language.
 
 A document's histograms of character classes and of its language's most common words are compared
-with those of all documents of the language by Jensen-Shannon distance. Menus, tables, code dumps
-and word salad lie far away from prose. Short texts are too noisy to be judged that way.
+with the usual ones of the language by Jensen-Shannon distance. Menus, tables, code dumps and word
+salad lie far away from prose. Short texts are too noisy to be judged that way.
+
+What is usual is the mean over the language's sources, and in each source the mean over its documents.
+So neither a long text nor a source with many documents decides it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +29,15 @@ WINDOW = 5
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang) without the text but with its counts and histograms."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    """``docs`` (doc_id, text, lang, source) without the text but with its counts and histograms."""
+    source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), source.alias("source"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("words", words_of(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     known = F.create_map(*[F.lit(x) for lang, words in COMMON_WORDS.items() for x in (lang, words)])
     every = sorted({word for words in COMMON_WORDS.values() for word in words})
     rows = rows.select(
-        "doc_id", "lang", "words",
+        "doc_id", "lang", "source", "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length("text").cast("long").alias("chars"),
@@ -58,7 +62,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     classes = [F.col("chars") - F.col("word_chars"), F.col("capitals"), F.col("digits"), F.col("marks"), F.col("n_symbols")]
     rest = F.col("chars") - sum(classes[1:], classes[0])
     return rows.select(
-        "doc_id", "lang", "n_words", "word_chars", "n_symbols",
+        "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(reach, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.array(*[c.cast("double") for c in [*classes, rest]]).alias("characters"),
@@ -76,8 +80,21 @@ def jensen_shannon(left: str, right: str) -> Column:
     return F.when((F.col(f"{left}_total") > 0) & (F.col(f"{right}_total") > 0), F.sqrt(F.greatest(total(terms), F.lit(0.0))))
 
 
+def usual_shares(counts: DataFrame) -> DataFrame:
+    """Per language the mean shares of character classes and common words, each over the documents
+    long enough to be compared by them. Decimals make the means independent of the order of rows."""
+    sizes = {"characters": (6, LEAST_CHARACTERS), "vocabulary": (max(map(len, COMMON_WORDS.values())) + 1, LEAST_WORDS)}
+    total = lambda column: F.aggregate(column, F.lit(0.0), lambda a, x: a + x)
+    share = lambda column, k: F.try_divide(F.get(column, F.lit(k)), F.col(f"{column}_total")).cast("decimal(18,15)")
+    means = lambda value: [F.array(*[F.avg(value(column, k)) for k in range(size)]).alias(column) for column, (size, _) in sizes.items()]
+    totals = {f"{column}_total": F.when(F.col("n_words") >= least, total(column)) for column, (_, least) in sizes.items()}
+    by_source = counts.withColumns(totals).groupBy("lang", "source").agg(*means(share))
+    usual = by_source.groupBy("lang").agg(*means(lambda column, k: F.get(column, F.lit(k))))
+    return usual.select("lang", *[F.col(column).cast("array<double>").alias(f"usual_{column}") for column in sizes])
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, lang): counts, distances and the verdict.
+    """Per row of ``docs`` (doc_id, text, lang and, if there is one, source): counts, distances and the verdict.
 
     n_words, word_chars (characters in words), n_symbols (any of #*$%&|<>), n_dup_lines (lines with
     a word that equal an earlier line) and n_repeat_words (words in runs of five that occur twice
@@ -86,12 +103,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     empty; rows without a language are compared with each other. Other columns are ignored.
     """
     counts = materialise(text_counts(docs))
-    sums = lambda column, size: F.array(*[F.sum(F.get(column, F.lit(k))) for k in range(size)])
-    longest = max(map(len, COMMON_WORDS.values())) + 1
-    usual = counts.where("n_words > 0").groupBy("lang").agg(
-        sums("characters", 6).alias("usual_characters"), sums("vocabulary", longest).alias("usual_vocabulary")
-    )
-    judged = counts.join(usual, "lang", "left")
+    judged = counts.join(usual_shares(counts), "lang", "left")
     total = lambda column: F.aggregate(column, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))
     for column in ("characters", "vocabulary", "usual_characters", "usual_vocabulary"):
         judged = judged.withColumn(f"{column}_total", total(column))
