@@ -8,6 +8,7 @@ hidden as well.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ ADDRESS = re.compile(r"[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-TERM = re.compile(r"[^\W\d_]{4,}")
-#: Characters on each side of a hidden value, within its line, whose words count as beside it.
-BESIDE = 40
+TERM = re.compile(r"[^\W\d_]+")
+#: Words on each side of a hidden value, on its line or others, that count as beside it.
+BESIDE = 12
 #: A word is hidden if it leaves less uncertainty than this, in bits, and is seen beside the same
 #: value in at least so many different surroundings. Copies of a text are one surrounding.
 LEAST_BITS, SURROUNDINGS = 1.0, 3
@@ -70,17 +71,31 @@ def find_values(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def without_values(text: str, values: list[tuple[int, int, int]]) -> str:
+    """``text`` with a digit for each character of a value, so that no word is found there."""
+    parts, at = [], 0
+    for start, _, end in values:
+        parts += [text[at:start], "0" * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def words_beside(text: str, values: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Words near each value: hash of the value, of the word and of the surroundings, and the place."""
+    """Words near each value: hash of the value, of the word and of the surroundings, and the place.
+    A word near several places of one value counts once."""
+    number = lambda part: xxhash.xxh64_intdigest(part) - 2**63
+    places = [match.span() for match in TERM.finditer(without_values(text, values))]
+    starts, done = [start for start, _ in places], {}
     for start, kind, end in values:
-        value = text[start:end].lower() if kind < 2 else "".join(DIGIT.findall(text[start:end]))
-        first = max(start - BESIDE, text.rfind("\n", 0, start) + 1)
-        last = min(end + BESIDE, len(text) if (line := text.find("\n", end)) < 0 else line)
-        number = lambda part: xxhash.xxh64_intdigest(part) - 2**63
-        around = number(text[first:start] + "\n" + text[end:last])
-        for match in TERM.finditer(text, first, last):
-            if not any(s < match.end() and match.start() < e for s, _, e in values):
-                yield {"value": number(value), "term": number(match[0].lower()), "around": around, "start": match.start(), "end": match.end()}
+        value = number(text[start:end].lower() if kind < 2 else "".join(DIGIT.findall(text[start:end])))
+        middle = bisect_left(starts, start)
+        first, last = max(middle - BESIDE, done.get(value, 0)), min(middle + BESIDE, len(places))
+        if first < last:
+            done[value] = last
+            beside = [text[s:e] for s, e in places[max(middle - BESIDE, 0):last]]
+            around = number(" ".join(beside))
+            for s, e in places[first:last]:
+                yield {"value": value, "term": number(text[s:e].lower()), "around": around, "start": s, "end": e}
 
 
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "order": pa.int32(), "end": pa.int32()}))
@@ -102,7 +117,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pc.value_counts(pc.utf8_lower(pc.ascii_split_whitespace(batch["text"].drop_null()).flatten()))
         terms, counts = {}, words.field("counts").to_pylist()
         for word, count in zip(words.field("values").to_pylist(), counts):
-            for part in TERM.findall(word):
+            for part in TERM.findall(without_values(word, find_values(word)) if "@" in word else word):
                 terms[part] = terms.get(part, 0) + count
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)) + np.uint64(2**63)
         yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), pa.array(list(terms.values()), pa.int64())], ["term", "seen"])
