@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.chat_format import format_conversations, read_conversations
+from salesmart.llm.conversation_trie import conversation_trie
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.jaccard_join import near_duplicate_groups
 from salesmart.llm.mixing import mix_sources
+from salesmart.llm.periodic_runs import collapse_periodic_runs
 from salesmart.llm.personal_data import find_personal_data
 from salesmart.llm.quality_rules import judge_quality
 from salesmart.llm.secret_scan import scan_secrets
 from salesmart.llm.substring_dedup import remove_repeated_passages
 from salesmart.llm.token_files import read_token_files, write_token_files
+from salesmart.llm.toxicity import score_toxicity
 from salesmart.llm.web_archive import normalise_archives, read_pages, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +99,31 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels. The others are held
+    out, so that the scores of their documents can be compared with them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of 24 words or more that repeat with a period in each document: their number, the one with the
+    most periods, and digests of all runs and of the text that is left when each keeps one period."""
+    found = collapse_periodic_runs(docs, shortest=24)
+    more = lambda a, b: b.length * a.period > a.length * b.period  # exact, and the first of equal ones stays
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(more(a, b), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = found.withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Tree of the openings that conversations share."""
+    return conversation_trie(turns, conversations)
