@@ -43,12 +43,12 @@ def to_double(col: Column, strict: bool = False) -> Column:
 
 
 def to_timestamp(col: Column, strict: bool = False) -> Column:
-    """Order time text as a timestamp in the session time zone.
+    """Order time text as a timestamp in the session time zone. White space around it is ignored.
 
     Accepts ``yyyy[-M[-d]]`` optionally followed by a space or ``T`` and ``H:mm[:ss[.fraction]]``,
     optionally followed by a zone offset or name, which is converted. Other text is NULL.
     """
-    normalised = F.regexp_replace(F.trim(col), _HOUR_MINUTE_BEFORE_ZONE, "$1:00")
+    normalised = F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), _HOUR_MINUTE_BEFORE_ZONE, "$1:00")
     typed = F.when(normalised.rlike(_TIME_TEXT), normalised.try_cast("timestamp"))
     return checked(col, typed, "timestamp", strict)
 

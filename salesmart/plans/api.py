@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.casts import to_timestamp
 from salesmart.operators.latest import earliest_by_key
-from salesmart.sources.envelopes import body_status, envelope_orders
+from salesmart.sources.envelopes import accept_repeated_keys, body_status, envelope_orders
 
 ENVELOPE_ORDER_COLUMNS = ["response_id", "requested_at", "created_at", "establishment_id", "id", "payment_method", "total_amount"]
 
@@ -19,7 +19,7 @@ def response_status_hourly(responses: DataFrame) -> DataFrame:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """Successful calls whose body holds neither an order object nor an items list, with why."""
-    ok = responses.where(F.col("status") == 200)
+    ok = accept_repeated_keys(responses).where(F.col("status") == 200)
     return ok.select("response_id", "requested_at", "body", body_status(F.col("body")).alias("reason")).where(
         F.col("reason").isNotNull()
     )

@@ -426,3 +426,27 @@ def approx_distinct_items_per_cafe(orders: DataFrame, lines: DataFrame, method:
     return pairs.groupBy("establishment_id").agg(
         F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("double").alias("approx_distinct_items")
     )
+
+
+def sales_cube(enriched_lines: DataFrame, unknown: str = "Unknown", total: str = "All") -> DataFrame:
+    """Lines, distinct orders, quantity and exact revenue by month, establishment type and menu category,
+    with every subtotal up to the grand total (``total`` in each column summed over).
+
+    An order has one month and one establishment type but can span categories. So distinct orders add
+    up over the first two, and over categories once each order is counted in its first one only: all
+    eight levels come from the small table of cells, not from copies of the facts."""
+    category = F.lower(F.trim("category"))
+    dimensions = {"month": F.substring("order_date", 1, 7), "establishment_type": F.col("establishment_type"), "category": category}
+    lines = enriched_lines.withColumns({name: F.coalesce(value, F.lit(unknown)) for name, value in dimensions.items()})
+    per_order = lines.groupBy("order_id", *dimensions).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), exact_sum(F.col("total_price")).alias("exact")
+    )
+    first = (F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1) & F.col("order_id").isNotNull()
+    cells = per_order.withColumn("first", first.cast("int")).groupBy(*dimensions).agg(
+        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.sum("first").alias("firsts"), F.sum("quantity").alias("quantity"), F.sum("exact").alias("exact")
+    )
+    summed = cells.cube(*dimensions).agg(
+        F.sum("lines").alias("lines"), F.when(F.grouping("category") == 1, F.sum("firsts")).otherwise(F.sum("orders")).alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"), F.round(F.sum("exact"), 2).cast("double").alias("revenue"),
+    )
+    return summed.select(*[F.coalesce(name, F.lit(total)).alias(name) for name in dimensions], "lines", "orders", "quantity", "revenue")

@@ -9,7 +9,7 @@ from salesmart.functions import calendar as cal
 from salesmart.functions import casts, measures, ranges, rules, text
 from salesmart.landed import Landed
 from salesmart.operators import basket, quality, sampling
-from salesmart.plans import api, catalog, integrity, listings, sales
+from salesmart.plans import api, catalog, integrity, listings, outages, price_history, sales
 from salesmart.schemas import CAFE_FLAGS
 
 
@@ -309,6 +309,17 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str, seed: int = 42
     return sampling.bernoulli_sample(Landed(spark, tables_dir).current_orders(), "id", fraction, seed)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, establishment type and menu category, with all subtotals."""
+    return sales.sales_cube(enriched_order_lines(spark, tables_dir))
+
+
+def menu_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each menu listing while it was in force."""
+    t = Landed(spark, tables_dir)
+    return price_history.menu_price_periods(t.current_orders(), t.current_lines(), price_history.price_periods(t.raw("menu_items", True)))
+
+
 # Market baskets.
 
 def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +415,11 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.ingest_lag(Landed(spark, tables_dir).api_responses)
 
 
+def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of failed calls per API endpoint."""
+    return outages.api_outages(Landed(spark, tables_dir).api_responses)
+
+
 def replayed_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders returned by the API more than once."""
     return api.replayed_envelopes(Landed(spark, tables_dir).api_responses)

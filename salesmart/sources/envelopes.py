@@ -17,6 +17,12 @@ from salesmart.schemas import ITEM_SCHEMA, ORDER_SCHEMA
 EMPTY, MALFORMED, NOT_OBJECT, NO_CONTENT = "empty", "malformed", "not_object", "no_content"
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df`` unchanged; its session then parses JSON objects that repeat a key instead of refusing them."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT when it is one complete JSON document, else NULL."""
     seal = F.sha2(body, 256)
@@ -73,6 +79,7 @@ def envelope_orders(df: DataFrame, body_col: str = "body", keep: tuple[str, ...]
     """One row per response whose body is one JSON object holding an ``order`` object: the kept
     response columns followed by the order fields (created_at, establishment_id, id,
     payment_method, total_amount). Absent or mistyped fields are NULL."""
+    accept_repeated_keys(df)
     parsed = df.select(*[df[c] for c in keep], _member(parse_body(df[body_col]), "order").alias("_order"))
     parsed = parsed.where(_is_object(F.col("_order")))
     return parsed.select(*keep, *_fields(F.col("_order"), ORDER_SCHEMA))
@@ -87,6 +94,7 @@ def envelope_items(
     """One row per element of the ``items`` list of each response whose body is one JSON object:
     the kept response columns, the 0-based ``item_index`` and the item fields (id, menu_item_id,
     order_id, quantity, unit_price). An absent, null or empty list gives no rows."""
+    accept_repeated_keys(df)
     parsed = df.select(*[df[c] for c in keep], parse_body(df[body_col]).alias("_v"))
     items = F.try_variant_get(_member(F.col("_v"), "items"), "$", "array<variant>")
     parsed = parsed.select(*keep, F.when(_is_object(F.col("_v")), items).alias("_items"))

@@ -1,6 +1,6 @@
 """File readers for the raw layers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,12 @@ STORED_ORDER = "stored_order"
 # Names of Spark's part files: the part's number and the id of the job that wrote it.
 _PART_FILE = r"part-([0-9]+)-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 
-# Files up to which the table of write jobs (about 100 bytes each) is sent to every task.
+# Files up to which their places (a few hundred bytes each) are sent to every task.
 SENT_FILES = 200_000
 
+# Bits of the stored order that hold the index of a row in its file.
+ROW_BITS = 40
+
 
 def scan_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header, every column as text; a blank header cell is named ``_c0``.
@@ -62,26 +65,25 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_in_stored_order(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table plus ``stored_order``, a sortable key giving the order of writing.
+    """A Parquet table plus ``stored_order``, a sortable number giving the order of writing.
 
-    The key is (time at which the write job finished, job, part number, row index), so it doesn't
-    depend on which task of a job finished first, nor on how the scan is split. Jobs and part
-    numbers come from the names of Spark's part files. Any other file counts as a job of its own,
-    finished when the file was last changed.
+    Files are ordered by the time at which their write job finished, the job and the part number, so
+    the order doesn't depend on which task of a job finished first, nor on how the scan is split. Jobs
+    and part numbers come from the names of Spark's part files. Any other file counts as a job of its
+    own, finished when the file was last changed. The number joins the file's place with the index of
+    the row in it, for up to 8 million files.
     """
     df = spark.read.parquet(path)
-    name = F.element_at(F.split("path", "/"), -1)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    jobs = files.select(_write_job(name).alias("_job"), "modificationTime").groupBy("_job").agg(F.max("modificationTime").alias("_finished"))
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.col("_metadata.file_path").alias("_file")
+    name, changed = F.element_at(F.split("_file", "/"), -1), F.col("_metadata.file_modification_time").alias("_changed")
+    job = F.coalesce(F.nullif(F.regexp_extract(name, _PART_FILE, 2), F.lit("")), name)
+    files = listed.select(file, changed).withColumns({"_job": job, "_part": F.regexp_extract(name, _PART_FILE, 1).try_cast("int")})
+    finished = F.max("_changed").over(Window.partitionBy("_job"))
+    # One task numbers the files; the listing it gets holds a few hundred bytes per file.
+    place = F.row_number().over(Window.orderBy("_finished", "_job", "_part", "_file")).cast("long")
+    files = files.withColumn("_finished", finished).select("_file", F.shiftleft(place, ROW_BITS).alias("_place"))
     if len(df.inputFiles()) <= SENT_FILES:
-        jobs = F.broadcast(jobs)
-    file = F.col("_metadata.file_name")
-    part = F.regexp_extract(file, _PART_FILE, 1).try_cast("int")
-    placed = df.select("*", _write_job(file).alias("_job"), part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
-    key = F.struct(F.col("_finished").alias("written"), F.col("_job").alias("job"), F.col("_part").alias("part"), F.col("_row").alias("row"))
-    return placed.join(jobs, "_job").select(*df.columns, key.alias(STORED_ORDER))
-
-
-def _write_job(file_name: Column) -> Column:
-    """Id of the job that wrote a part file, or the name of any other file."""
-    return F.coalesce(F.nullif(F.regexp_extract(file_name, _PART_FILE, 2), F.lit("")), file_name)
+        files = F.broadcast(files)
+    placed = df.select("*", file, F.col("_metadata.row_index").alias("_row")).join(files, "_file")
+    return placed.select(*df.columns, F.col("_place").bitwiseOR(F.col("_row")).alias(STORED_ORDER))

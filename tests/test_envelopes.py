@@ -63,3 +63,10 @@ def test_text_after_the_object_is_malformed(spark):
     bodies = ['{"items": []}', '{"items": []}]', '{"items": []}] trailing', '{"items": []}, {}', '{"items": []} {}', '{"items": []}],["x"']
     found = spark.createDataFrame([(b,) for b in bodies], "body string").select(body_status(F.col("body"))).collect()
     assert [r[0] for r in found] == [None, *["malformed"] * 5]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    body = '{"order": {"id": 1}, "order": {"id": 2, "id": 3}, "items": [{"id": 4, "id": 5}]}'
+    df = spark.createDataFrame([(1, body)], "response_id bigint, body string").withColumn("requested_at", F.current_timestamp())
+    assert [r.id for r in envelopes.envelope_orders(df).collect()] == [3]
+    assert [r.id for r in envelopes.envelope_items(df).collect()] == [5]

@@ -90,7 +90,7 @@ def test_stored_order_across_files(spark, tmp_path):
                 seen.add(name)
                 os.utime(os.path.join(folder, name), (1_700_000_000 + run, 1_700_000_000 + run))
     raw = read_in_stored_order(spark, folder)
-    assert raw.schema["stored_order"].dataType.typeName() == "struct"
+    assert raw.schema["stored_order"].dataType.typeName() == "long"
     got = sorted((r.id, r.created_at, r.copies) for r in current_orders(raw).collect())
     assert got == [(1, "c", 2), (2, "d", 2), (3, "e", 1)]
 

@@ -163,7 +163,7 @@ def test_incomplete_order_times_are_null(spark):
 
     from salesmart.functions.casts import to_timestamp
 
-    texts = ["07:15", "12345", "2024-02-16 7", "T07:15", "2024-02-16 07:15", " 2024-02-16T07:15:30-03:00 ", "2024-02-16"]
+    texts = ["07:15", "12345", "2024-02-16 7", "T07:15", "2024-02-16 07:15", " 2024-02-16T07:15:30-03:00 ", "\t2024-02-16 07:15\r\n"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(to_timestamp(F.col("t")).isNotNull()).collect()
     assert [r[0] for r in found] == [False] * 4 + [True] * 3
 
