@@ -1,5 +1,8 @@
 """File sinks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -8,6 +11,10 @@ from salesmart.sinks.keyed import key_range, new_rows_by_key
 from salesmart.workspace import materialise
 
 
+#: Keys of a batch up to which they are looked up one by one.
+FEW_KEYS = 1000
+
+
 def land_json(df: DataFrame, path: str, mode: str = "append") -> None:
     """Land rows unchanged as JSON lines (append by default; ``mode="overwrite"`` replaces).
 
@@ -56,19 +63,42 @@ def _stored_keys(spark: SparkSession, path: str, key: str) -> DataFrame | None:
         raise
 
 
+@contextmanager
+def lists_reach_the_scan(spark: SparkSession) -> Iterator[None]:
+    """Within it, filters on a list of up to FEW_KEYS values are checked against Parquet's Bloom filters."""
+    setting = "spark.sql.parquet.pushdown.inFilterThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(FEW_KEYS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parquet_keyed_append(df: DataFrame, path: str, key: str, order: Column | None = None, keep: str = "last", drop: tuple[str, ...] = ()) -> int:
     """Append to a Parquet table only rows whose ``key`` it lacks, each key once; returns the
     number of rows added. The rows are materialised before the write, so a retried task or a
     second run cannot add a key twice (one writer at a time). Columns in ``drop`` only serve to order
-    the rows and aren't stored. A missing table is created, if need be without rows."""
+    the rows and aren't stored. A missing table is created, if need be without rows.
+
+    Files carry a Bloom filter of their keys. A batch with at most FEW_KEYS keys looks for exactly these,
+    so it reads only the row groups that may hold one of them, however far its keys lie apart. For a
+    larger batch the range of its keys limits what is read."""
     spark = df.sparkSession
-    # Cached only to avoid computing the batch twice (key range, then rows); a lost block is
+    # Cached only to avoid computing the batch twice (keys, then rows); a lost block is
     # recomputed from the same input. The rows to append are checkpointed, so they are fixed.
     batch = df.where(F.col(key).isNotNull()).persist()
-    stored = _stored_keys(spark, path, key)
-    new = materialise(new_rows_by_key(batch, stored, key, order, keep, key_range(batch, key)).drop(*drop))
+    stored, between = _stored_keys(spark, path, key), None
+    with lists_reach_the_scan(spark):
+        if stored is not None:
+            keys = [row[0] for row in batch.select(key).distinct().limit(FEW_KEYS + 1).collect()]
+            if len(keys) <= FEW_KEYS:
+                stored = stored.where(F.col(key).isin(keys))
+            else:
+                between = key_range(batch, key)
+        new = materialise(new_rows_by_key(batch, stored, key, order, keep, between).drop(*drop))
     batch.unpersist()
     added = new.count()
     if added or stored is None:
-        new.write.mode("append").parquet(path)
+        new.write.mode("append").option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path)
     return added
