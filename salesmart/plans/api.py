@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.casts import to_timestamp
+from salesmart.functions.measures import exact_money_total
 from salesmart.operators.latest import earliest_by_key
 from salesmart.sources.envelopes import accept_repeated_keys, body_status, envelope_orders
 
@@ -60,3 +61,15 @@ def replayed_envelopes(responses: DataFrame) -> DataFrame:
         F.max_by("requested_at", "response_id").alias("last_requested_at"),
     )
     return per_id.where(F.col("responses") >= 2)
+
+
+def revenue_at_close(responses: DataFrame) -> DataFrame:
+    """Per order date: orders and exact revenue that had been fetched by the end of that day, the final
+    figures, and when they last changed. Each order counts from its earliest response."""
+    orders = first_envelope_orders(responses).withColumn("_day", to_timestamp(F.col("created_at")).cast("date")).where("_day is not null")
+    known = F.col("requested_at") < F.date_add("_day", 1).cast("timestamp")
+    revenue = lambda amount: F.coalesce(exact_money_total(amount), F.lit(0.0))
+    return orders.groupBy(F.date_format("_day", "yyyy-MM-dd").alias("order_date")).agg(
+        F.count(F.when(known, 1)).alias("orders_at_close"), revenue(F.when(known, F.col("total_amount"))).alias("revenue_at_close"),
+        F.count("*").alias("orders_final"), revenue(F.col("total_amount")).alias("revenue_final"), F.max("requested_at").alias("final_at"),
+    )

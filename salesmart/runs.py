@@ -9,7 +9,7 @@ from salesmart.functions import calendar as cal
 from salesmart.functions import casts, measures, ranges, rules, text
 from salesmart.landed import Landed
 from salesmart.operators import basket, quality, sampling
-from salesmart.plans import api, catalog, integrity, listings, outages, price_history, sales
+from salesmart.plans import api, assortment, catalog, integrity, listings, outages, price_history, sales, schema_drift
 from salesmart.schemas import CAFE_FLAGS
 
 
@@ -320,6 +320,18 @@ def menu_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_history.menu_price_periods(t.current_orders(), t.current_lines(), price_history.price_periods(t.raw("menu_items", True)))
 
 
+def menu_engineering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each café's sold items by popularity and margin."""
+    t = Landed(spark, tables_dir)
+    return assortment.menu_engineering(t.current_orders(), t.current_lines(), t.current_menu())
+
+
+def menu_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products missing from each café's menu that earn most in cafés of its type."""
+    t = Landed(spark, tables_dir)
+    return assortment.menu_recommendations(t.current_lines(), t.current_menu(), t.current_cafes())
+
+
 # Market baskets.
 
 def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +432,16 @@ def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outages.api_outages(Landed(spark, tables_dir).api_responses)
 
 
+def api_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types in the API's bodies."""
+    return schema_drift.api_schema_drift(Landed(spark, tables_dir).api_responses)
+
+
+def revenue_at_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures as known at the day's end, and final."""
+    return api.revenue_at_close(Landed(spark, tables_dir).api_responses)
+
+
 def replayed_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders returned by the API more than once."""
     return api.replayed_envelopes(Landed(spark, tables_dir).api_responses)
