@@ -10,8 +10,13 @@ differ by one shingle: the signatures are the next segment whole and with each s
 This loses nothing. If every equal segment were followed by one with two differences or more, the
 sets would differ in more than H shingles.
 
-Equal sets are first reduced to one representative. Sets that share signatures, directly or through
-others, form a family; families are compared exactly, in blocks of bounded size.
+Most sets need no signatures. A set that is similar enough to another differs from it in a known share
+of its shingles at most, so one with more shingles than that which no other set holds is similar to
+none. A part of the universe, somewhat larger than that share, is enough to tell nearly all of these.
+Equal sets are reduced to one representative as well.
+
+Sets that share signatures, directly or through others, form a family; families are compared exactly,
+in blocks of bounded size.
 """
 
 from collections.abc import Iterator
@@ -32,6 +37,8 @@ from salesmart.workspace import materialise
 BAND_WIDTH = 1.4
 #: Segments with up to so many shingles are matched together with the next segment.
 WEAK = 2
+#: Part of the universe in which shingles are looked for in other sets, over the share that may differ.
+LOOKED_AT = 1.5
 #: Shingles of a family that one task compares. Larger families are compared block by block.
 BLOCK_SHINGLES = 2_000_000
 #: Sets of a family that one task compares.
@@ -96,19 +103,58 @@ def segment_signatures(
     return np.concatenate(signatures), np.concatenate(holders)
 
 
-def _describe(length: int):
+def _looked_at(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles lie in the part of the universe where other holders are looked for."""
+    return (shingles >> np.uint64(40)) % np.uint64(1000) < int(10 * LOOKED_AT * (100 - percent))
+
+
+def _prints(shingles: np.ndarray, offsets: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of each set as a whole."""
+    prints = np.zeros(len(offsets) - 1, np.uint64)
+    np.add.at(prints, owners(offsets), mix(shingles ^ np.uint64(salt)))
+    return prints
+
+
+def _describe(length: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, offsets = shingle_sets(batch["text"], length)
-            prints = np.zeros((2, batch.num_rows), np.uint64)
-            for k, salt in enumerate((11, 13)):
-                np.add.at(prints[k], owners(offsets), mix(shingles ^ np.uint64(salt)))
-            columns = [batch["doc_id"], pa.array(np.diff(offsets)), *[pa.array(signed(p)) for p in prints]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print_a", "print_b"])
+            looked_at = np.bincount(owners(offsets)[_looked_at(shingles, percent)], minlength=batch.num_rows)
+            prints = [pa.array(signed(_prints(shingles, offsets, salt))) for salt in (11, 13)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(looked_at), *prints], ["doc_id", "n_shingles", "looked_at", "print_a", "print_b"]
+            )
 
     return describe
 
 
+def _held(length: int, percent: int):
+    """Rows (shingle, print_a, shared). Within a batch one set stands for all that hold a shingle, with
+    shared = 1 if there are others. Each of the others has one row with the number of such shingles,
+    so a passage that many texts share doesn't gather in one task."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, offsets = shingle_sets(batch["text"], length)
+            chosen = _looked_at(shingles, percent)
+            holders, shingles = _prints(shingles, offsets, 11)[owners(offsets)[chosen]], shingles[chosen]
+            order = np.lexsort((holders, shingles))
+            shingles, holders = shingles[order], holders[order]
+            first, fresh = np.ones(len(order), bool), np.ones(len(order), bool)
+            first[1:] = shingles[1:] != shingles[:-1]
+            fresh[1:] = first[1:] | (holders[1:] != holders[:-1])
+            shingles, holders, first = shingles[fresh], holders[fresh], first[fresh]
+            shared = np.zeros(len(first), np.int64)
+            shared[:-1] = first[:-1] & ~first[1:]
+            alone = np.flatnonzero(first)
+            alone = alone[np.argsort(holders[alone], kind="stable")]  # rows of a set side by side take fewer bytes
+            others, counts = np.unique(holders[~first], return_counts=True)
+            columns = [np.concatenate([shingles[alone], mix(others)]).view(np.int64), np.concatenate([holders[alone], others]).view(np.int64), np.concatenate([shared[alone], counts])]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["shingle", "print_a", "shared"])
+
+    return held
+
+
 def _sign(length: int, percent: int):
     """Rows (signature, band, doc_id, partner). Within a batch the smallest document with a signature
     stands for all that have it; the others name it as their partner and needn't meet anyone else."""
@@ -195,14 +241,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     component unless an equal text has an id. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = materialise(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long"))
+    described = materialise(docs.mapInArrow(_describe(shingle_words, percent), "doc_id long, n_shingles long, looked_at long, print_a long, print_b long"))
     prints = ["n_shingles", "print_a", "print_b"]
-    classes = described.where("n_shingles > 0").groupBy(prints).agg(F.min("doc_id").alias("doc_id"))
-    signatures = docs.where("doc_id is not null").mapInArrow(_sign(shingle_words, percent), "signature long, band int, doc_id long, partner long")
+    classes = described.where("n_shingles > 0").groupBy(prints).agg(F.min("doc_id").alias("doc_id"), F.max("looked_at").alias("looked_at"))
+    possible = materialise(docs.join(_with_company(docs, classes, shingle_words, percent), "doc_id", "left_semi"))
+    signatures = possible.mapInArrow(_sign(shingle_words, percent), "signature long, band int, doc_id long, partner long")
     smallest = F.min("doc_id").over(Window.partitionBy("signature", "partner"))
     meetings = signatures.withColumn("partner", F.coalesce("partner", smallest)).where("partner < doc_id").select("band", "doc_id", "partner").distinct()
     families = connected_components(meetings.select(F.struct("band", "doc_id").alias("a"), F.struct("band", F.col("partner").alias("doc_id")).alias("b")))
-    links = materialise(_links(docs, families, classes, shingle_words, percent))
+    links = materialise(_links(possible, families, classes, shingle_words, percent))
     groups = connected_components(links)
     labelled = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *prints, F.coalesce("component", "doc_id").alias("component_id")
@@ -212,6 +259,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
+def _with_company(docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """doc_id of the ``classes`` that can be similar to another one: not too many of the shingles looked at
+    are theirs alone."""
+    same = Window.partitionBy("shingle")
+    held = docs.mapInArrow(_held(shingle_words, percent), "shingle long, print_a long, shared long")
+    held = held.withColumns({"least": F.min("print_a").over(same), "most": F.max("print_a").over(same)}).where("shared > 0 or least < most")
+    shared = held.groupBy("print_a").agg(F.sum(F.greatest("shared", F.lit(1))).alias("shared"))
+    own = F.col("looked_at") - F.coalesce("shared", F.lit(0))
+    return classes.join(shared, "print_a", "left").where(100 * own <= (100 - percent) * F.col("n_shingles")).select("doc_id")
+
+
 def _links(docs: DataFrame, families: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Exact links within families, each family compared in blocks of bounded size."""
     sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
