@@ -54,10 +54,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     the weight of all their shingles. It is taken twice and the higher one counts: with equal
     weights, so that near copies of a text in several items are found, and with shingles of the item
     weighing one over the number of items with them, so that common phrases matter less. Null and
-    empty texts match nothing, nor do items under five words. Rows without an id are ignored, and
-    rows with equal ids give one result. So do repeated items.
+    empty texts match nothing, nor do items under five words. Documents without an id are ignored, and
+    those with equal ids give one result. Every text of the benchmark is looked for: of several
+    texts with one item_id the most similar counts, and items without an id are found as null.
     """
-    items = materialise(_items(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), similarity))
+    benchmark = benchmark.select("item_id", F.lower("text").alias("text")).distinct().withColumn("item", F.xxhash64("item_id", "text"))
+    items = materialise(_items(benchmark.select(F.col("item").alias("item_id"), "text"), similarity))
     sent = F.broadcast if (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= SENT_SHINGLES else lambda rows: rows
     text = ["doc_id", "version"]  # rows with equal ids can have different texts
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
@@ -84,4 +86,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     alike = F.greatest(count / (F.size("hashes") + F.col("size") - count), weight / (F.col("weight") + F.col("size") - count))
     found = compared.select("doc_id", "item_id", "start_word", alike.alias("similarity")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back")))
+    found = found.withColumnRenamed("item_id", "item").join(benchmark.select("item", "item_id"), "item")
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start_word"))

@@ -86,5 +86,6 @@ def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     ``mixed`` is the result of mix_sources over the same documents, whose ids must be unique.
     """
     positions = mixed.where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.explode("positions").alias("position"))
-    joined = docs.join(positions, F.col("doc_id") == F.col("mixed_id"))
-    return joined.orderBy("position", "doc_id").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # whose columns may have any names
+    joined = rows.join(positions, F.col("row.doc_id") == F.col("mixed_id"))
+    return joined.orderBy("position", "mixed_id").select("row.*")

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,3 +20,10 @@ def test_stages_keep_the_columns_and_drop_documents(spark, odd_tables):
             left = kept.count()
         assert k == 4 or kept.columns == columns
     assert kept.selectExpr("max(start + n_tokens) = sum(n_tokens)").first()[0]
+
+
+def test_filtering_stages_keep_columns_of_any_name(spark, odd_tables):
+    names = ["row", "row_key", "position", "own_id", "mixed_id", "component_id", "kept"]
+    docs = spark.read.parquet(f"{odd_tables}/documents.parquet").withColumns({name: F.lit(name) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, odd_tables).select(names).distinct().collect() == [tuple(names)]
