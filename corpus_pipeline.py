@@ -20,18 +20,17 @@ from salesmart.llm.token_files import read_token_files, write_token_files
 from salesmart.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
-KEY = "row_key"
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with a key made from the row, and the same rows with that key for an id."""
+    """Each row of ``docs`` as (row, doc_id), with an id made from its contents, and ``docs`` with these ids."""
     key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "source", "lang", "text")])
-    return docs.withColumn(KEY, key), docs.withColumn("doc_id", key)
+    return docs.select(F.struct("*").alias("row"), key.alias("doc_id")), docs.withColumn("doc_id", key)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of the keyed ``docs`` whose key isn't a doc_id of ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose id isn't a doc_id of ``dropped``."""
+    return keyed.join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     equal in every way one stays."""
     keyed, rows = _keyed(docs)
     groups = near_duplicate_groups(rows, shingle_words=5, percent=80)
-    return _without(keyed.dropDuplicates([KEY]), groups.where("doc_id <> component_id"))
+    return _without(keyed.dropDuplicates(["doc_id"]), groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,8 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in training order, each as often as its source's weight asks for."""
     keyed, rows = _keyed(docs)
     mixed = mix_sources(rows).dropDuplicates(["doc_id"])
-    positions = keyed.withColumnsRenamed({"doc_id": "own_id", KEY: "doc_id"})
-    return training_order(positions, mixed).drop("doc_id").withColumnRenamed("own_id", "doc_id").select(docs.columns)
+    return training_order(keyed, mixed).select("row.*")
 
 
 def _stored_order(docs: DataFrame) -> list[Column] | None:
