@@ -75,30 +75,38 @@ def lists_reach_the_scan(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def parquet_keyed_append(df: DataFrame, path: str, key: str, order: Column | None = None, keep: str = "last", drop: tuple[str, ...] = ()) -> int:
+def among_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``stored`` without most rows whose ``column`` isn't among ``keys`` (one column): exact for up to FEW_KEYS
+    different keys, otherwise by their range. The filter reaches the scan, so other row groups aren't read."""
+    few = [row[0] for row in keys.distinct().limit(FEW_KEYS + 1).collect()]
+    if len(few) <= FEW_KEYS:
+        return stored.where(F.col(column).isin(few))
+    return stored.where(F.col(column).between(*key_range(keys, keys.columns[0])))
+
+
+def parquet_keyed_append(
+    df: DataFrame, path: str, key: str, order: Column | None = None, keep: str = "last", drop: tuple[str, ...] = (), find_by: tuple[str, ...] = ()
+) -> int:
     """Append to a Parquet table only rows whose ``key`` it lacks, each key once; returns the
     number of rows added. The rows are materialised before the write, so a retried task or a
     second run cannot add a key twice (one writer at a time). Columns in ``drop`` only serve to order
     the rows and aren't stored. A missing table is created, if need be without rows.
 
-    Files carry a Bloom filter of their keys. A batch with at most FEW_KEYS keys looks for exactly these,
+    Files carry a Bloom filter of their keys, and of the columns in ``find_by``. A batch with at most FEW_KEYS keys looks for exactly these,
     so it reads only the row groups that may hold one of them, however far its keys lie apart. For a
     larger batch the range of its keys limits what is read."""
     spark = df.sparkSession
     # Cached only to avoid computing the batch twice (keys, then rows); a lost block is
     # recomputed from the same input. The rows to append are checkpointed, so they are fixed.
     batch = df.where(F.col(key).isNotNull()).persist()
-    stored, between = _stored_keys(spark, path, key), None
+    stored = _stored_keys(spark, path, key)
     with lists_reach_the_scan(spark):
         if stored is not None:
-            keys = [row[0] for row in batch.select(key).distinct().limit(FEW_KEYS + 1).collect()]
-            if len(keys) <= FEW_KEYS:
-                stored = stored.where(F.col(key).isin(keys))
-            else:
-                between = key_range(batch, key)
-        new = materialise(new_rows_by_key(batch, stored, key, order, keep, between).drop(*drop))
+            stored = among_keys(stored, key, batch.select(key))
+        new = materialise(new_rows_by_key(batch, stored, key, order, keep).drop(*drop))
     batch.unpersist()
     added = new.count()
     if added or stored is None:
-        new.write.mode("append").option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path)
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in (key, *find_by)}
+        new.write.mode("append").options(**filters).parquet(path)
     return added
