@@ -1,9 +1,9 @@
 """A daily sales mart per menu item, kept current from landed API responses.
 
 The mart's folder holds everything it needs: ``orders`` and ``items`` have each order and item once,
-from its earliest response, ``lines`` has the items of dated orders by order date, ``mart`` the totals
-by order date, and ``checkpoint`` the responses already read. A refresh adds the new lines and rebuilds
-only the dates they fall on; the files of other dates stay as they are.
+from its earliest response, ``lines`` has the items of dated orders in a folder per refresh, sorted by order date,
+``mart`` the totals in a folder per order date, and ``checkpoint`` the responses already read. A refresh adds the
+new lines and rebuilds only the dates they fall on; the files of other dates stay as they are.
 
 Everything stored carries the number of the refresh that added it. One that stops halfway is repeated
 with the same number, finds what it had already stored, and replaces the same dates again.
@@ -18,13 +18,13 @@ from salesmart.sinks.files import among_keys, lists_reach_the_scan, parquet_keye
 from salesmart.sources.envelopes import envelope_items, envelope_orders
 from salesmart.streaming.responses import read_response_stream, run_until_drained
 
-LINES = "menu_item_id bigint, quantity bigint, total_price double, order_date string, added_by bigint"
 MART = "menu_item_id bigint, lines bigint, quantity bigint, revenue double, refreshed_by bigint, order_date string"
 
 
-def _replace_partitions(rows: DataFrame, path: str, by: list[str]) -> None:
-    """Replace the partitions that ``rows`` belong to and no others."""
-    rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+def _replace_dates(totals: DataFrame, path: str) -> None:
+    """Replace the dates in ``totals`` and no others. A date is one small file, so all cores write, however few the rows."""
+    spread = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "order_date")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path)
 
 
 def _new_lines(spark: SparkSession, mart_dir: str, refresh: int) -> DataFrame:
@@ -43,7 +43,7 @@ def _new_lines(spark: SparkSession, mart_dir: str, refresh: int) -> DataFrame:
         some_items.drop("id", "added_by").join(some_orders.where("order_date IS NOT NULL").select(F.col("id").alias("order_id"), "order_date"), "order_id")
         for some_items, some_orders in pairs
     ]
-    return joined[0].unionByName(joined[1]).drop("order_id").withColumn("added_by", F.lit(refresh).cast("bigint"))
+    return joined[0].unionByName(joined[1]).drop("order_id")
 
 
 def _refresh(mart_dir: str):
@@ -58,14 +58,15 @@ def _refresh(mart_dir: str):
         parquet_keyed_append(items, f"{mart_dir}/items", "id", first, keep="first", drop=("response_id", "item_index"), find_by=("order_id",))
         batch.unpersist()
         with lists_reach_the_scan(spark):
-            _replace_partitions(_new_lines(spark, mart_dir, number), f"{mart_dir}/lines", ["order_date", "added_by"])
-        lines = spark.read.schema(LINES).parquet(f"{mart_dir}/lines")
-        dates = [row[0] for row in lines.where(F.col("added_by") == number).select("order_date").distinct().collect()]
-        if dates:
-            totals = lines.where(F.col("order_date").isin(dates)).groupBy("order_date", "menu_item_id").agg(
-                F.count("*").alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
-                exact_money_total(F.col("total_price")).alias("revenue"), F.lit(number).cast("bigint").alias("refreshed_by"))
-            _replace_partitions(totals, f"{mart_dir}/mart", ["order_date"])
+            added = f"{mart_dir}/lines/added_by={number}"
+            _new_lines(spark, mart_dir, number).sort("order_date").write.mode("overwrite").parquet(added)
+            dates = [row[0] for row in spark.read.parquet(added).select("order_date").distinct().collect()]
+            if dates:
+                lines = spark.read.parquet(f"{mart_dir}/lines").where(F.col("order_date").isin(dates))
+                totals = lines.groupBy("order_date", "menu_item_id").agg(
+                    F.count("*").alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+                    exact_money_total(F.col("total_price")).alias("revenue"), F.lit(number).cast("bigint").alias("refreshed_by"))
+                _replace_dates(totals, f"{mart_dir}/mart")
 
     return refresh
 

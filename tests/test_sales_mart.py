@@ -64,21 +64,18 @@ def test_only_touched_dates_are_rebuilt(spark, tmp_path):
     assert _files(folder) == after
 
 
-@pytest.mark.parametrize("stops_at", ["lines", "mart"])
+@pytest.mark.parametrize("stops_at", ["_new_lines", "_replace_dates"])
 def test_a_refresh_that_stopped_is_completed(spark, tmp_path, monkeypatch, stops_at):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "sales")
     _land(spark, FIRST, landing)
     refresh_sales_mart(spark, landing, folder)
     _land(spark, SECOND, landing)
-    replace = mart_module._replace_partitions
 
-    def stop(rows, path, by):
-        if path.endswith(stops_at):
-            raise OSError("stopped for the test")
-        replace(rows, path, by)
+    def stop(*_):
+        raise OSError("stopped for the test")
 
     with monkeypatch.context() as patched:
-        patched.setattr(mart_module, "_replace_partitions", stop)
+        patched.setattr(mart_module, stops_at, stop)
         with pytest.raises(Exception, match="stopped for the test"):
             refresh_sales_mart(spark, landing, folder)
     refresh_sales_mart(spark, landing, folder)
