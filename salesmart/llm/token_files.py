@@ -142,7 +142,7 @@ def _write(folder: str, tokenizer: str, end_id: int, lower_case: bool):
                     packed = zstandard.compress(content, 3)
                     put(packed)
                     table.append((len(packed), len(content), xxhash.xxh64_intdigest(content) & 0xFFFFFFFF))
-                    rows.append((part, path, len(table) - 1, offset, len(packed), int(end - begin)))
+                    rows.append((part, path, len(table) - 1, offset, len(packed), int(end - begin), batch["doc_id"][first:last].to_pylist()))
                     offset += len(packed)
             put(seek_table(table))
         if rows:
@@ -151,7 +151,7 @@ def _write(folder: str, tokenizer: str, end_id: int, lower_case: bool):
     return write
 
 
-FRAMES = pa.schema({"part": pa.int32(), "path": pa.string(), "frame": pa.int32(), "offset": pa.int64(), "packed": pa.int64(), "tokens": pa.int64()})
+FRAMES = pa.schema({"part": pa.int32(), "path": pa.string(), "frame": pa.int32(), "offset": pa.int64(), "packed": pa.int64(), "tokens": pa.int64(), "doc_ids": pa.list_(pa.int64())})
 
 
 def seek_table(frames: list[tuple[int, int, int]]) -> bytes:
@@ -178,7 +178,7 @@ def write_token_files(
     Documents follow each other by ``order`` (doc_id, then a hash of the text), through the files in name order.
     Null and empty texts have the end id alone. The folder is a new one under the session's
     checkpoint folder unless given. Returns the frames written: part, path, frame, offset, packed
-    (bytes) and tokens. An empty table gives no frames. ``lower_case`` says that the tokenizer
+    (bytes), tokens and doc_ids (of the documents in it). An empty table gives no frames. ``lower_case`` says that the tokenizer
     ignores case; see WordEncoder.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
@@ -187,7 +187,7 @@ def write_token_files(
     names = [f"order_{k}" for k in range(len(order))]
     placed = docs.select(F.col("doc_id").cast("long"), "text", *keys).repartitionByRange(*names).sortWithinPartitions(*names)
     write = _write(folder, tokenizer, end_id, lower_case)
-    return materialise(placed.select("doc_id", "text").mapInArrow(write, "part int, path string, frame int, offset long, packed long, tokens long"))
+    return materialise(placed.select("doc_id", "text").mapInArrow(write, "part int, path string, frame int, offset long, packed long, tokens long, doc_ids array<long>"))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,14 +207,21 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def read_token_files(frames: DataFrame) -> DataFrame:
+def read_token_files(frames: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The documents in the given frames: doc_id, start (ids of all documents before it), n_tokens
-    and ids (little-endian uint32). Checksums are verified."""
+    and ids (little-endian uint32). Checksums are verified.
+
+    Given ``wanted`` (doc_id), only these documents are returned, and only frames that hold one of them are
+    read. Ids that no document has, repeated ones and nulls in ``wanted`` add nothing."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = frames.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("part").orderBy("frame").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("tokens").over(within), F.lit(0))
     placed = frames.join(parts, "part").select("path", "frame", "offset", "packed", start.alias("start"))
+    if wanted is not None:
+        holding = frames.select("path", "frame", F.explode("doc_ids").alias("doc_id")).join(wanted, "doc_id", "left_semi")
+        placed = placed.join(holding, ["path", "frame"], "left_semi")
     spread = placed.repartition(frames.count() // FRAMES_A_TASK + 1, "path", "frame")
-    return spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
+    documents = spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
+    return documents if wanted is None else documents.join(wanted, "doc_id", "left_semi")
