@@ -205,16 +205,18 @@ def cafe_activity_span(orders: DataFrame) -> DataFrame:
 
 def enriched_order_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame, cafes: DataFrame) -> DataFrame:
     """Wide sales fact: each current line with its order, menu item and café attributes (NULL
-    where a match is missing)."""
+    where a match is missing).
+
+    Cafés are matched to the orders, which are fewer than the lines. The orders come last, so that the
+    result stays partitioned by order and can be summed per order without another shuffle."""
     o = orders_table(orders).select(
         F.col("id").alias("_oid"), "created_at", "order_date", "day_period", "payment_method", "establishment_id"
     )
     m = _menu_by_int(menu, F.col("name").alias("item_name"), "category", "price_category")
     c = _cafes_by_int(cafes, "establishment_type")
-    fact = _lines_with_totals(lines)
-    fact = fact.join(o, fact["order_id"] == o["_oid"], "left")
-    fact = fact.join(m, fact["menu_item_id"] == m["_menu_key"], "left")
-    fact = fact.join(c, fact["establishment_id"] == c["_cafe_key"], "left")
+    o = o.join(c, o["establishment_id"] == c["_cafe_key"], "left")
+    fact = lines.join(m, lines["menu_item_id"] == m["_menu_key"], "left")
+    fact = _lines_with_totals(fact.join(o, fact["order_id"] == o["_oid"], "left"))
     return fact.select(
         "id", "order_id", "menu_item_id", "quantity", "unit_price", "total_price", "created_at", "order_date",
         "day_period", "payment_method", "establishment_id", "item_name", "category", "price_category", "establishment_type",

@@ -45,3 +45,9 @@ def test_only_lines_that_may_be_orphans_are_picked_from(spark):
     assert sorted(r.stored_order for r in possible.collect()) == [1, 2, 3, 4]
     current = latest_by_key(possible, ["id"], F.col("stored_order"), ["id", "menu_item_id", "order_id", "quantity", "unit_price"])
     assert [r.id for r in integrity.orphan_order_lines(current, orders).collect()] == [3]
+
+
+def test_wide_fact_is_summed_per_order_without_another_shuffle(spark, no_broadcast):
+    fact = _fact(spark)
+    shuffles = lambda df: len(re.findall("Exchange hashpartitioning", _plan(df)))
+    assert shuffles(fact.groupBy("order_id").agg(F.sum("quantity"), F.max("establishment_type"))) == shuffles(fact)
