@@ -436,16 +436,16 @@ def sales_cube(enriched_lines: DataFrame, unknown: str = "Unknown", total: str =
 
     An order has one month and one establishment type but can span categories. So distinct orders add
     up over the first two, and over categories once each order is counted in its first one only: all
-    eight levels come from the small table of cells, not from copies of the facts."""
+    eight levels come from the small table of cells, not from copies of the facts. Orders are counted while
+    their lines pass in order of category, so no task keeps a table of its orders."""
     category = F.lower(F.trim("category"))
     dimensions = {"month": F.substring("order_date", 1, 7), "establishment_type": F.col("establishment_type"), "category": category}
     lines = enriched_lines.withColumns({name: F.coalesce(value, F.lit(unknown)) for name, value in dimensions.items()})
-    per_order = lines.groupBy("order_id", *dimensions).agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), exact_sum(F.col("total_price")).alias("exact")
-    )
-    first = (F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1) & F.col("order_id").isNotNull()
-    cells = per_order.withColumn("first", first.cast("int")).groupBy(*dimensions).agg(
-        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.sum("first").alias("firsts"), F.sum("quantity").alias("quantity"), F.sum("exact").alias("exact")
+    before = F.lag("category").over(Window.partitionBy("order_id").orderBy("category"))  # null on an order's first line only
+    known = F.col("order_id").isNotNull()
+    cells = lines.withColumn("before", before).groupBy(*dimensions).agg(
+        F.count("*").alias("lines"), F.count_if(known & ~F.col("before").eqNullSafe(F.col("category"))).alias("orders"),
+        F.count_if(known & F.col("before").isNull()).alias("firsts"), F.sum("quantity").alias("quantity"), exact_sum(F.col("total_price")).alias("exact")
     )
     summed = cells.cube(*dimensions).agg(
         F.sum("lines").alias("lines"), F.when(F.grouping("category") == 1, F.sum("firsts")).otherwise(F.sum("orders")).alias("orders"),

@@ -38,6 +38,22 @@ def test_current_rows_are_ranked_before_they_are_shuffled(spark):
     assert "WindowGroupLimit" in _plan(current).split("Exchange")[1]
 
 
+def test_wide_fact_is_summed_per_order_without_another_shuffle(spark, no_broadcast):
+    fact = _fact(spark)
+    shuffles = lambda df: len(re.findall("Exchange hashpartitioning", _plan(df)))
+    assert shuffles(fact.groupBy("order_id").agg(F.sum("quantity"), F.max("establishment_type"))) == shuffles(fact)
+
+
+def test_cube_counts_orders_without_a_table_of_them(spark, no_broadcast):
+    cube = sales.sales_cube(_fact(spark))
+    assert not re.search(r"Aggregate\(keys=\[order_id", _plan(cube))
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in cube.collect()}
+    assert rows["All", "All", "All"] == (5, 3, 5, 10.5)
+    assert rows["2024-01", "All", "All"] == (3, 1, 3, 6.0)
+    assert rows["All", "All", "coffee"] == (3, 2, 3, 7.5)
+    assert rows["2024-01", "Standard Cafe", "food"] == (1, 1, 1, 1.0)
+
+
 def test_only_lines_that_may_be_orphans_are_picked_from(spark):
     orders = spark.createDataFrame([("2024-01-01 08:00", 7, 1, "pix", 2.5)], ORDER)
     rows = [(1, 3, 1, 1, 1.0, 0), (2, 3, 8, 1, 1.0, 1), (2, 3, 1, 1, 1.0, 2), (3, 3, 1, 1, 1.0, 3), (3, 3, None, 1, 1.0, 4)]
@@ -45,9 +61,3 @@ def test_only_lines_that_may_be_orphans_are_picked_from(spark):
     assert sorted(r.stored_order for r in possible.collect()) == [1, 2, 3, 4]
     current = latest_by_key(possible, ["id"], F.col("stored_order"), ["id", "menu_item_id", "order_id", "quantity", "unit_price"])
     assert [r.id for r in integrity.orphan_order_lines(current, orders).collect()] == [3]
-
-
-def test_wide_fact_is_summed_per_order_without_another_shuffle(spark, no_broadcast):
-    fact = _fact(spark)
-    shuffles = lambda df: len(re.findall("Exchange hashpartitioning", _plan(df)))
-    assert shuffles(fact.groupBy("order_id").agg(F.sum("quantity"), F.max("establishment_type"))) == shuffles(fact)
