@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from salesmart.landed import Landed
 from salesmart.plans import integrity, sales
+from salesmart.plans.catalog import orders_table
 from salesmart.sinks.files import parquet_overwrite
 
 # Report name -> function of (orders, lines, menu, cafes).
@@ -51,12 +52,12 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFr
 
 
 def shared_current_facts(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Current orders (partitioned by ``id``) and lines (by ``order_id``), cached, plus the
-    current menu and café dimensions (small, left to the planner). Call ``unpersist`` on the
-    first two when done."""
+    """Current orders (partitioned by ``id``, typed and enriched once for all reports) and lines (by
+    ``order_id``), cached, plus the current menu and café dimensions (small, left to the planner). Call
+    ``unpersist`` on the first two when done."""
     t = Landed(spark, tables_dir)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders = t.current_orders().repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    orders = orders_table(t.current_orders().repartition(n, "id")).persist(StorageLevel.MEMORY_AND_DISK)
     lines = t.current_lines().repartition(n, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
     # Fill both caches now, so every report plans against materialised, partitioned data.
     orders.count()

@@ -36,6 +36,17 @@ def test_shared_facts_join_without_a_new_shuffle(spark, tables):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_orders_are_enriched_once_for_all_reports(spark, tables):
+    orders, lines, menu, cafes = shared_current_facts(spark, tables)
+    try:
+        assert orders.schema["created_at"].dataType.typeName() == "timestamp"
+        plan = REPORTS["hourly_order_counts"](orders, lines, menu, cafes)._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search("regexp_replace|date_format", plan.split("InMemoryRelation")[0])
+    finally:
+        orders.unpersist()
+        lines.unpersist()
+
+
 def test_unknown_report_is_refused(spark, tables, tmp_path):
     with pytest.raises(ValueError):
         publish_reports(spark, tables, str(tmp_path / "r"), ["no_such_report"])
