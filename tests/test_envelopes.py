@@ -70,3 +70,12 @@ def test_last_value_of_a_repeated_key_counts(spark):
     df = spark.createDataFrame([(1, body)], "response_id bigint, body string").withColumn("requested_at", F.current_timestamp())
     assert [r.id for r in envelopes.envelope_orders(df).collect()] == [3]
     assert [r.id for r in envelopes.envelope_items(df).collect()] == [5]
+
+
+def test_a_body_is_parsed_once(spark):
+    from salesmart.sources.envelopes import parse_body
+
+    bodies = spark.createDataFrame([('{"order": {}}',), ('{} {}',), (None,)], "body string")
+    parsed = bodies.select(F.to_json(parse_body(F.col("body"))).alias("body"))
+    assert [r.body for r in parsed.collect()] == ['{"order":{}}', None, None]
+    assert parsed._jdf.queryExecution().analyzed().toString().count("parse_json(") == 1
